@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 _TWO_32 = float(2**32)
 
 
-def init_factor(seed: int, side: str, id_col: Column, f: int | Column) -> Column:
-    f_col = F.lit(f) if isinstance(f, int) else f
-    key = F.concat_ws("|", F.lit(str(seed)), F.lit(side), id_col, f_col.cast("string"))
-    n = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double")
-    return (n + F.lit(0.5)) / F.lit(_TWO_32)
+def _factor_sql(seed: int, side: str, id_sql: str, f: int) -> str:
+    key = f"concat_ws('|', '{int(seed)}', '{side}', {id_sql}, '{int(f)}')"
+    return f"((cast(conv(substring(md5({key}), 1, 8), 16, 10) AS double) + 0.5) / {_TWO_32!r})"
 
 
-def init_factor_array(seed: int, side: str, id_col: Column, n_factors: int) -> Column:
-    return F.array(*[init_factor(seed, side, id_col, f) for f in range(n_factors)])
+def init_factor(seed: int, side: str, id_col: str, f: int) -> Column:
+    """The starting value of factor `f` for the id in column `id_col`."""
+    return F.expr(_factor_sql(seed, side, f"`{id_col}`", f))
+
+
+def init_factor_array(seed: int, side: str, id_col: str, n_factors: int) -> Column:
+    """All `n_factors` starting values for the id in column `id_col`, as an array."""
+    parts = ", ".join(_factor_sql(seed, side, f"`{id_col}`", f) for f in range(n_factors))
+    return F.expr(f"array({parts})")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from brand_affinity.functions.hashing import init_factor_array
 from brand_affinity.operators.joins import checked_broadcast
-from brand_affinity.session import RunTables
+from brand_affinity.session import RunTables, checkpoint
 
 
 @dataclass(frozen=True)
@@ -67,24 +67,23 @@ def init_factors(
     users, _ = store.bucketed(
         ratings.select("userid")
         .distinct()
-        .select("userid", init_factor_array(seed, "u", F.col("userid"), n_factors).alias("p")),
+        .select("userid", init_factor_array(seed, "u", "userid", n_factors).alias("p")),
         "userid",
         _buckets(spark),
     )
     brands, _ = store.plain(
         ratings.select("brand_cd")
         .distinct()
-        .select("brand_cd", init_factor_array(seed, "b", F.col("brand_cd"), n_factors).alias("q"))
+        .select("brand_cd", init_factor_array(seed, "b", "brand_cd", n_factors).alias("q"))
     )
     _, small = checked_broadcast(brands, max_broadcast_rows)
     return FactorModel(users, brands, n_factors, small)
 
 
+# Expressions are written as SQL text: one string per column keeps plan
+# building cheap however many factors the model has.
 def _dot(a: str, b: str, n: int) -> F.Column:
-    total = F.col(a)[0] * F.col(b)[0]
-    for f in range(1, n):
-        total = total + F.col(a)[f] * F.col(b)[f]
-    return total
+    return F.expr(" + ".join(f"{a}[{f}] * {b}[{f}]" for f in range(n)))
 
 
 def clip_unit(col: F.Column) -> F.Column:
@@ -102,19 +101,18 @@ def _joined(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def _update(side_key: str, own: str, other: str, joined: DataFrame, n: int, reg: float) -> DataFrame:
-    sums = [F.sum(F.col(other)[f] * F.col("staytime_ratio")).alias(f"num{f}") for f in range(n)]
-    sums += [F.sum(F.col(other)[f] * F.col("est")).alias(f"den{f}") for f in range(n)]
     # The old factors are constant within a group; carrying them as n scalar
     # maxima keeps every buffer fixed-width, so the aggregate stays a
     # code-generated hash aggregate.
-    olds = [F.max(F.col(own)[f]).alias(f"old{f}") for f in range(n)]
-    agg = joined.groupBy(side_key).agg(F.count(F.lit(1)).alias("n_rated"), *olds, *sums)
-    new = []
-    for f in range(n):
-        old = F.col(f"old{f}")
-        den = F.col(f"den{f}") + F.lit(reg) * F.col("n_rated") * old
-        new.append(F.coalesce(F.try_divide(old * F.col(f"num{f}"), den), F.lit(0.0)))
-    return agg.select(side_key, F.array(*new).alias(own))
+    aggs = ["count(1) AS n_rated"]
+    aggs += [f"max({own}[{f}]) AS old{f}" for f in range(n)]
+    aggs += [f"sum({other}[{f}] * staytime_ratio) AS num{f}" for f in range(n)]
+    aggs += [f"sum({other}[{f}] * est) AS den{f}" for f in range(n)]
+    agg = joined.groupBy(side_key).agg(*[F.expr(a) for a in aggs])
+    new = ", ".join(
+        f"coalesce(try_divide(old{f} * num{f}, den{f} + {reg!r} * n_rated * old{f}), 0.0D)" for f in range(n)
+    )
+    return agg.select(side_key, F.expr(f"array({new})").alias(own))
 
 
 def nmf_epoch(ratings: DataFrame, model: FactorModel, reg: float) -> FactorModel:
@@ -160,10 +158,13 @@ def nmf_fit(
             errors.append((epoch, int(row["ratings"]), float(row["rmse"])))
         step = nmf_epoch(ratings, model, reg)
         users, hu = store.bucketed(step.users, "userid", buckets)
-        brands, hb = store.plain(step.brands)
+        # Brand factors are small: a checkpoint is the cheapest way to cut
+        # their lineage. Their size estimate grows only additively, because
+        # the device factors they are computed from are read from files.
+        brands = checkpoint(step.brands)
         model = FactorModel(users, brands, n_factors, model.broadcast_brands)
         # Factors two epochs old are no longer read by anything.
-        handles.append((hu, hb))
+        handles.append((hu,))
         if len(handles) > 2:
             for h in handles.pop(0):
                 store.drop(h)

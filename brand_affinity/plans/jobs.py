@@ -117,7 +117,8 @@ def prune_users(spark, source_dir, params=None) -> DataFrame:
     events = extract.member_brand_events(t, p)
     from brand_affinity.operators.joins import dimension_join
 
-    return dimension_join(events, keep, "userid", "left_semi", p.max_broadcast_rows)
+    kept = dimension_join(events, keep, "userid", "left_semi", p.max_broadcast_rows)
+    return kept.select(*extract.EVENT_COLUMNS)
 
 
 def prune_brands(spark, source_dir, params=None) -> DataFrame:

@@ -70,7 +70,13 @@ def checkpoint(df):
     The result keeps the hash partitioning of a statically planned `df`.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint reads the rows just computed
+    # instead of running the plan a second time.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 class RunTables:
