@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from pathlib import Path
 
 import duckdb
@@ -33,7 +34,10 @@ def _normalize(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             if isinstance(sample, (list, np.ndarray)):
                 out[c] = col.map(lambda v: None if v is None else tuple(v))
         if pd.api.types.is_datetime64_any_dtype(col):
-            out[c] = pd.to_datetime(col).dt.tz_localize(None) if getattr(col.dt, "tz", None) else col
+            col = pd.to_datetime(col).dt.tz_localize(None) if getattr(col.dt, "tz", None) else col
+            out[c] = col
+        if col.dtype == object and any(isinstance(v, datetime.date) for v in col.head(5)):
+            out[c] = pd.to_datetime(col)
     return out
 
 
