@@ -95,7 +95,8 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Hash-partition edges by device and checkpoint them."""
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(edges.repartition(n, "userid"))
+    with static_partitioning(spark):
+        return checkpoint(edges.repartition(n, "userid"))
 
 
 def core_edges(
@@ -104,18 +105,20 @@ def core_edges(
     min_user_events: int,
     max_broadcast_rows: int = 2_000_000,
     with_stats: bool = False,
+    prepared: bool = False,
 ) -> tuple[DataFrame, list[RoundStats]]:
     """Prune edges to their two-threshold core.
 
     Returns the core edges and, with `with_stats`, one RoundStats per round up
-    to the first round that removes nothing.
+    to the first round that removes nothing. `prepared` says that `edges`
+    already come from `prepare_edges`.
     """
     with static_partitioning(edges.sparkSession):
-        return _core_edges(edges, min_brand_events, min_user_events, max_broadcast_rows, with_stats)
+        return _core_edges(edges, min_brand_events, min_user_events, max_broadcast_rows, with_stats, prepared)
 
 
-def _core_edges(edges, min_brand_events, min_user_events, max_broadcast_rows, with_stats):
-    current = prepare_edges(edges)
+def _core_edges(edges, min_brand_events, min_user_events, max_broadcast_rows, with_stats, prepared):
+    current = edges if prepared else prepare_edges(edges)
     count = current.count()
     stats: list[RoundStats] = []
     r = 0

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.operators import exposure, extract, nmf, pruning, ranking, ratings, scoring
+from brand_affinity.operators import exposure, extract, nmf, profiles, pruning, ranking, ratings, scoring
+from brand_affinity.operators.joins import checked_broadcast, dimension_join
+from brand_affinity.plans import rollup
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
 from brand_affinity.sources.tables import SourceTables, read_parquet_tables
 
@@ -104,10 +106,6 @@ def recency_decay(spark, source_dir, params=None) -> DataFrame:
 
 
 # pruning ---------------------------------------------------------------------
-def _edge_filter(events: DataFrame, keep: DataFrame, key: str, how: str) -> DataFrame:
-    return events.join(keep, key, how)
-
-
 def prune_users(spark, source_dir, params=None) -> DataFrame:
     """One device pass over the row-level event log."""
     p = _p(params)
@@ -115,8 +113,6 @@ def prune_users(spark, source_dir, params=None) -> DataFrame:
     counts = pruning.user_event_counts(extract.member_brand_edges(t, p))
     keep = counts.where(F.col("branded") >= p.min_user_events).select("userid")
     events = extract.member_brand_events(t, p)
-    from brand_affinity.operators.joins import dimension_join
-
     kept = dimension_join(events, keep, "userid", "left_semi", p.max_broadcast_rows)
     return kept.select(*extract.EVENT_COLUMNS)
 
@@ -127,8 +123,6 @@ def prune_brands(spark, source_dir, params=None) -> DataFrame:
     t = _tables(spark, source_dir)
     counts = pruning.brand_event_counts(extract.member_brand_edges(t, p))
     rare = counts.where(F.col("events") < p.min_brand_events).select("brand_cd")
-    from brand_affinity.operators.joins import checked_broadcast
-
     rare, _ = checked_broadcast(rare, p.max_broadcast_rows)
     return extract.member_brand_events(t, p).join(rare, "brand_cd", "left_anti").select(*extract.EVENT_COLUMNS)
 
@@ -367,39 +361,27 @@ def cohort_brand_preference(spark, source_dir, params=None) -> DataFrame:
 
 # profiles --------------------------------------------------------------------
 def brand_reach(spark, source_dir, params=None) -> DataFrame:
-    from brand_affinity.operators import profiles
-
     return profiles.brand_reach(member_brand_events(spark, source_dir, params))
 
 
 def daily_brand_dwell(spark, source_dir, params=None) -> DataFrame:
-    from brand_affinity.operators import profiles
-
     return profiles.daily_brand_dwell(member_brand_events(spark, source_dir, params))
 
 
 def device_activity_profile(spark, source_dir, params=None) -> DataFrame:
-    from brand_affinity.operators import profiles
-
     return profiles.device_activity_profile(member_brand_events(spark, source_dir, params))
 
 
 def view_quality_report(spark, source_dir, params=None) -> DataFrame:
-    from brand_affinity.operators import profiles
-
     t = _tables(spark, source_dir)
     return profiles.view_quality_report(t.views, t.products)
 
 
 def approx_device_reach(spark, source_dir, params=None) -> DataFrame:
-    from brand_affinity.operators import profiles
-
     return profiles.approx_device_reach(member_brand_events(spark, source_dir, params))
 
 
 def approx_frequent_brands(spark, source_dir, params=None) -> DataFrame:
-    from brand_affinity.operators import profiles
-
     p = _p(params)
     return profiles.frequent_brands(_edges(spark, source_dir, p), p.min_brand_events)
 
@@ -409,8 +391,6 @@ def device_brand_day_rollup(
 ) -> DataFrame:
     """Replace the given days (default: every day of the window) in the daily
     (dt, device, brand) rollup at `rollup_path` and return the whole rollup."""
-    from brand_affinity.plans import rollup
-
     p = _p(params)
     path = rollup_path or f"{_location(spark, None).rstrip('/')}/device_brand_day_rollup"
     return rollup.run_days(spark, _tables(spark, source_dir), p, days, path)

@@ -47,13 +47,16 @@ class BrandPreferenceRun:
     # extraction and pruning -------------------------------------------------
     @cached_property
     def edges(self) -> DataFrame:
-        return extract.member_brand_edges(self.tables, self.params)
+        """The reduced event log, partitioned by device and checkpointed once,
+        so pruning and every report read it without recomputing the joins."""
+        return pruning.prepare_edges(extract.member_brand_edges(self.tables, self.params))
 
     @cached_property
     def _core_and_stats(self):
         p = self.params
         return pruning.core_edges(
-            self.edges, p.min_brand_events, p.min_user_events, p.max_broadcast_rows, with_stats=True
+            self.edges, p.min_brand_events, p.min_user_events, p.max_broadcast_rows,
+            with_stats=True, prepared=True,
         )
 
     @property

@@ -31,3 +31,17 @@ def test_publish_replaces_whole_table_and_failure_keeps_old(spark, tmp_path):
     with pytest.raises(Exception):
         publish_orc_table(failing, "published_test", root)
     assert sorted(r.userid for r in spark.table("published_test").collect()) == ["u2", "u3"]
+
+
+def test_job_refuses_an_empty_window_and_keeps_the_table(spark, sf0001, tmp_path):
+    from brand_affinity.config import JobParams
+    from brand_affinity.operators.extract import EmptyInputError
+    from brand_affinity.plans import jobs
+
+    root = str(tmp_path / "tables")
+    old = spark.createDataFrame([("u0", "A", "0.5", "")], "userid string, brand string, score string, prdid string")
+    publish_orc_table(old, "guarded_output", root)
+    empty_window = JobParams(target_date="2020-01-01", days=0)
+    with pytest.raises(EmptyInputError):
+        jobs.brand_preference(spark, sf0001, empty_window, table="guarded_output", location_root=root)
+    assert [r.userid for r in spark.table("guarded_output").collect()] == ["u0"]
