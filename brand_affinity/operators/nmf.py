@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from brand_affinity.functions.hashing import init_factor_array
 from brand_affinity.operators.joins import checked_broadcast
-from brand_affinity.session import RunTables, checkpoint
+from brand_affinity.session import RunTables, checkpoint, static_partitioning
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,13 @@ def _buckets(spark) -> int:
 
 
 def prepare_ratings(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """userid, brand_cd, staytime_ratio as a table bucketed by device."""
+    """userid, brand_cd, staytime_ratio hash-partitioned by device and checkpointed."""
     spark = ratings.sparkSession
-    store = RunTables(spark, "ratings")
-    table, _ = store.bucketed(
-        ratings.select("userid", "brand_cd", "staytime_ratio"), "userid", partitions or _buckets(spark)
-    )
-    return table
+    n = partitions or _buckets(spark)
+    with static_partitioning(spark):
+        return checkpoint(
+            ratings.select("userid", "brand_cd", "staytime_ratio").repartition(n, "userid").sortWithinPartitions("userid")
+        )
 
 
 def init_factors(
@@ -64,13 +64,12 @@ def init_factors(
     """Starting factors for every rated device and brand."""
     spark = ratings.sparkSession
     store = store or RunTables(spark, "factors")
-    users, _ = store.bucketed(
-        ratings.select("userid")
-        .distinct()
-        .select("userid", init_factor_array(seed, "u", "userid", n_factors).alias("p")),
-        "userid",
-        _buckets(spark),
-    )
+    with static_partitioning(spark):
+        users = checkpoint(
+            ratings.select("userid")
+            .distinct()
+            .select("userid", init_factor_array(seed, "u", "userid", n_factors).alias("p"))
+        )
     brands, _ = store.plain(
         ratings.select("brand_cd")
         .distinct()
@@ -146,9 +145,14 @@ def nmf_fit(
     Returns the fitted model and, with `track_error`, (epoch, ratings, rmse)
     for epochs 0 to n_epochs, epoch e measured after e updates.
     """
+    spark = ratings.sparkSession
+    with static_partitioning(spark):
+        return _fit(ratings, n_factors, n_epochs, reg, seed, max_broadcast_rows, track_error)
+
+
+def _fit(ratings, n_factors, n_epochs, reg, seed, max_broadcast_rows, track_error):
     spark = ratings.sparkSession
     store = RunTables(spark, "factors")
-    buckets = _buckets(spark)
     model = init_factors(ratings, n_factors, seed, max_broadcast_rows, store)
     handles: list = []
     errors: list[tuple[int, int, float]] = []
@@ -157,14 +161,16 @@ def nmf_fit(
             row = training_rmse(ratings, model).first()
             errors.append((epoch, int(row["ratings"]), float(row["rmse"])))
         step = nmf_epoch(ratings, model, reg)
-        users, hu = store.bucketed(step.users, "userid", buckets)
-        # Brand factors are small: a checkpoint is the cheapest way to cut
-        # their lineage. Their size estimate grows only additively, because
-        # the device factors they are computed from are read from files.
-        brands = checkpoint(step.brands)
+        # Device factors are checkpointed, which keeps their partitioning by
+        # device. Brand factors are written as files: reading them back gives
+        # fresh size estimates, so the estimates of the device factors grow
+        # only additively from epoch to epoch (estimates multiplied through
+        # inner joins would otherwise grow without bound).
+        users = checkpoint(step.users)
+        brands, hb = store.plain(step.brands)
         model = FactorModel(users, brands, n_factors, model.broadcast_brands)
-        # Factors two epochs old are no longer read by anything.
-        handles.append((hu,))
+        # Brand factors two epochs old are no longer read by anything.
+        handles.append((hb,))
         if len(handles) > 2:
             for h in handles.pop(0):
                 store.drop(h)

@@ -18,38 +18,13 @@ count returns to the driver.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brand_affinity.operators.joins import checked_broadcast
-from brand_affinity.session import checkpoint
-
-
-@contextmanager
-def static_partitioning(spark):
-    """Plan without adaptive execution inside an iterative loop.
-
-    A checkpoint keeps the hash partitioning of the plan it materializes only
-    when that plan is static; with adaptive execution the partitioning is
-    decided at run time and the checkpoint reports it as unknown. Inside the
-    loops the partition counts are fixed explicitly, so adaptive planning has
-    nothing to add there, and switching it off lets every round reuse the
-    device partitioning of the edges instead of shuffling them again.
-    The previous setting is restored on exit.
-    """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+from brand_affinity.session import checkpoint, static_partitioning
 
 
 def _branded(events_col: str = "events") -> F.Column:

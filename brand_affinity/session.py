@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -116,3 +117,27 @@ class RunTables:
         if table:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         remove_own_folder(self.spark, path)
+
+
+@contextmanager
+def static_partitioning(spark):
+    """Plan without adaptive execution inside an iterative loop.
+
+    A checkpoint keeps the hash partitioning of the plan it materializes only
+    when that plan is static; with adaptive execution the partitioning is
+    decided at run time and the checkpoint reports it as unknown. Inside the
+    loops the partition counts are fixed explicitly, so adaptive planning has
+    nothing to add there, and switching it off lets every iteration reuse the
+    device partitioning of its input instead of shuffling it again.
+    The previous setting is restored on exit.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
