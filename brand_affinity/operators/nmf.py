@@ -11,15 +11,16 @@ ratings only:
 Both updates read the previous epoch's factors, and a zero denominator gives
 0. Starting values come from `functions.hashing`, so every run agrees.
 
-Layout: the ratings and the device factors are written as tables bucketed by
-device with the same bucket count, so each epoch joins them without moving
-either; the brand factors, one small row per brand, are
+Layout: the ratings and the device factors are hash-partitioned by device
+with the same partition count and checkpointed, so each epoch joins them
+without moving either; the brand factors, one small row per brand, are
 broadcast after a row-count check. An epoch is therefore two aggregates over
 the joined ratings: per device, which stays inside its partition, and per
 brand, which combines map-side and shuffles only brand-sized partial sums.
-Each epoch's factors are written to shared storage, which bounds the plan,
-keeps size estimates honest and lets a lost executor recompute at most one
-epoch; factors two epochs old are removed.
+Each epoch's factors are written to shared storage (the device side as a
+checkpoint, the brand side as Parquet), which bounds the plan, keeps size
+estimates from compounding and lets a lost executor recompute at most one
+epoch; brand factors two epochs old are removed.
 """
 
 from __future__ import annotations
@@ -44,14 +45,14 @@ class FactorModel:
     broadcast_brands: bool
 
 
-def _buckets(spark) -> int:
+def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def prepare_ratings(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
     """userid, brand_cd, staytime_ratio hash-partitioned by device and checkpointed."""
     spark = ratings.sparkSession
-    n = partitions or _buckets(spark)
+    n = partitions or _partitions(spark)
     with static_partitioning(spark):
         return checkpoint(
             ratings.select("userid", "brand_cd", "staytime_ratio").repartition(n, "userid").sortWithinPartitions("userid")

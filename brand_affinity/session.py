@@ -81,15 +81,12 @@ def checkpoint(df):
 
 
 class RunTables:
-    """Tables one run writes to shared storage and removes again.
-
-    `bucketed` writes a table bucketed and sorted by a key, so two such
-    tables with the same bucket count are joined and grouped on that key
-    without a shuffle, and statistics are read afresh from the files (a
-    checkpoint would carry the size estimates of the plan that produced it,
-    and estimates multiplied through inner joins grow without bound over
-    many iterations). `plain` writes an unbucketed Parquet table. Both return
-    the table and a handle for `drop`, which removes only what this run wrote.
+    """Parquet tables one run writes to shared storage and removes again.
+
+    Reading a table back from its files gives Catalyst fresh size estimates
+    (a checkpoint keeps the estimate of the plan that produced it). `plain`
+    returns the table and a handle for `drop`, which removes only what this
+    run wrote.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -102,20 +99,13 @@ class RunTables:
         self._count += 1
         return f"brand_affinity_{name}_{self._tag}_{self._count}", f"{self.folder}/{name}-{self._count}"
 
-    def bucketed(self, df, key: str, buckets: int):
-        table, path = self._next("bucketed")
-        df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
-        return self.spark.table(table), (table, path)
-
     def plain(self, df):
         _, path = self._next("plain")
         df.write.parquet(path)
         return self.spark.read.parquet(path), (None, path)
 
     def drop(self, handle) -> None:
-        table, path = handle
-        if table:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _, path = handle
         remove_own_folder(self.spark, path)
 
 
