@@ -4,8 +4,8 @@ Every stage of the brand preference job is a function of DataFrames plus the
 settings below. `JobParams.default()` holds the settings the packaged jobs use
 when a caller passes none: a window over the whole September to December 2026
 view log, brand and device thresholds sized for sample extracts of that log,
-and the model shape of the original job (20 factors, 30 epochs, lists of 10).
-Production runs pass their own values; the original schedule used a brand
+and the production model shape (20 factors, 30 epochs, lists of 10).
+Production runs over a full log pass their own values, such as a brand
 threshold of 5000 events and a device threshold of 5.
 """
 
