@@ -164,7 +164,6 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     share = F.lit(0.0)
     for r in sizes:
         share = F.when(F.col("lang") == r["lang"], F.lit(min(1.0, per_language / r["count"]))).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
     idf_shared = spark.sparkContext.broadcast((idf, languages))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +173,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
         model = _train([r[0] for r in rows], [languages.index(r[1]) for r in rows], languages, idf)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
-    return pickle.loads(labelled.where(drawn).repartition(1).mapInArrow(train, "model binary").first()["model"])
+    return pickle.loads(labelled.where(F.rand(7) < share).repartition(1).mapInArrow(train, "model binary").first()["model"])
 
 
 def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:

@@ -88,7 +88,7 @@ def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED):
     if len(counts) < 2:
         return float(next(iter(counts), 0.0))
     share = F.when(F.col("label") == 1, max_labelled / counts[1.0]).otherwise(max_labelled / counts[0.0])
-    some = labelled.where("label is not null").where(F.pmod(F.xxhash64("finding", "before_1"), F.lit(1 << 20)) < share * (1 << 20))
+    some = labelled.where("label is not null").where(F.rand(7) < share)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(some).select("features", "label")
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featureSubsetStrategy="onethird").fit(assembled)
 
