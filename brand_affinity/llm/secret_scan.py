@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brand_affinity.llm.tables import Tables
+
 SHORTEST = 8
 MAX_LABELLED = 20_000
 #: Words that identifiers, file names and placeholders are made of.
@@ -104,6 +106,7 @@ def score(found: DataFrame, model) -> DataFrame:
 def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per finding: doc id, path, finding, before_1, before_2, score, is_secret."""
     found = with_features(findings(documents, id_col, text_col, path_col)).withColumn("label", known_kind())
+    found = Tables(documents.sparkSession, "findings").save(found)  # the texts are read once, however often the forest needs its rows
     return score(found, train(found)).select(id_col, "path", "finding", "before_1", "before_2", "score", (F.col("score") > 0.5).alias("is_secret"))
 
 
