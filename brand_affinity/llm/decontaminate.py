@@ -183,7 +183,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, text_col: str = "text
             for texts in parts:
                 yield _hits(texts, [strings], hashed)
 
-        found = hits(F.col(text_col))
+        found = hits.asNondeterministic()(F.col(text_col))  # run once, also under a filter
         if merged is None:
             documents, merged = documents.withColumn(into, found), True
         else:

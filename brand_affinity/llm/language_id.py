@@ -199,4 +199,5 @@ def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text",
                     scores.append(0.0)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return documents.withColumn(into, best(F.col(text_col)))
+    # Declared non-deterministic so that a filter on the result doesn't run it a second time.
+    return documents.withColumn(into, best.asNondeterministic()(F.col(text_col)))

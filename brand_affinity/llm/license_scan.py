@@ -120,4 +120,4 @@ def find_licenses(documents: DataFrame, text_col: str = "text", wordings: Sequen
                     rows[i + doc].append({"license": name, "first_word": first, "n_words": length, "containment": share})
             yield pa.array(rows, kind)
 
-    return documents.withColumn(into, scan(F.col(text_col)))
+    return documents.withColumn(into, scan.asNondeterministic()(F.col(text_col)))
