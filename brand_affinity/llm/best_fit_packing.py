@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brand_affinity.llm.tables import short_batches
 from brand_affinity.llm.text_arrays import slices, spread, text_buffers
 from brand_affinity.llm.token_ids import encoder
 
@@ -138,7 +139,7 @@ def pack_rows(documents: DataFrame, ranks_path: str, capacity: int = CAPACITY, p
         if waiting:
             yield from flush()
 
-    return documents.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
+    return short_batches(documents).select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
 
 def write_rows(rows: DataFrame, path: str) -> None:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brand_affinity.llm.tables import short_batches
 from brand_affinity.llm.text_arrays import RangeHash, Words, find_words, slices, spread, text_buffers
 
 WINDOW = 10
@@ -172,7 +173,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, text_col: str = "text
     It holds n_words, the merged spans of repeated words (start, end; from 0, end
     not included), and the ids of the items as sorted strings.
     """
-    spark = documents.sparkSession
+    spark = short_batches(documents).sparkSession
     merged = None
     for block in item_blocks(benchmark, item_col, item_text_col):
         tables = spark.sparkContext.broadcast(block)

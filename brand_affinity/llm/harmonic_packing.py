@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brand_affinity.llm.tables import short_batches
 from brand_affinity.llm.text_arrays import slices, spread, text_buffers
 from brand_affinity.llm.token_ids import encoder
 
@@ -119,4 +120,4 @@ def pack(documents: DataFrame, ranks_path: str, capacity: int = CAPACITY, end_id
         if waiting is not None and len(waiting):
             yield from rows(*_lay_out(waiting, capacity))
 
-    return documents.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
+    return short_batches(documents).select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brand_affinity.llm.tables import short_batches
 from brand_affinity.llm.text_arrays import slices, text_buffers
 
 BUCKETS = 1 << 15
@@ -150,7 +151,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
 
     At most the MAX_LANGUAGES most frequent languages are told apart.
     """
-    spark = labelled.sparkSession
+    spark = short_batches(labelled).sparkSession
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not sizes:
@@ -178,7 +179,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
 
 def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
     """`documents` with a column of struct(lang, score), the most probable language and its calibrated probability."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = short_batches(documents).sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def best(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brand_affinity.llm.license_texts import LICENSE_TEXTS
+from brand_affinity.llm.tables import short_batches
 from brand_affinity.llm.text_arrays import RangeHash, find_words, mix, shingles, slices, text_buffers
 
 SIZE = 5
@@ -120,4 +121,4 @@ def find_licenses(documents: DataFrame, text_col: str = "text", wordings: Sequen
                     rows[i + doc].append({"license": name, "first_word": first, "n_words": length, "containment": share})
             yield pa.array(rows, kind)
 
-    return documents.withColumn(into, scan.asNondeterministic()(F.col(text_col)))
+    return short_batches(documents).withColumn(into, scan.asNondeterministic()(F.col(text_col)))

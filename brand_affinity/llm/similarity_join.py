@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brand_affinity.llm.tables import Tables, fixed_bytes, whole_groups
+from brand_affinity.llm.tables import Tables, fixed_bytes, short_batches, whole_groups
 from brand_affinity.llm.text_arrays import RangeHash, find_words, mix, shingles, slices, text_buffers
 
 SIZE = 5
@@ -277,7 +277,7 @@ def near_duplicates(
     at or above `similarity`, copies included, and n_link_texts the different
     texts among them. A class whose documents have no id has none either.
     """
-    spark = documents.sparkSession
+    spark = short_batches(documents).sparkSession
     runs = runs_for(recall, similarity, DEPTH)
     kept, work = Tables(spark, "near-duplicates"), Tables(spark, "near-duplicates-work")
     marks = kept.save(documents.select(F.col(id_col).alias("id"), signatures(F.col(text_col), size, runs, DEPTH).alias("s")).select("id", "s.*"))

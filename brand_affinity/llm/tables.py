@@ -11,6 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from brand_affinity.session import remove_own_folder, run_folder
 
 
+BATCH_ROWS = 1000
+
+
+def short_batches(df: DataFrame) -> DataFrame:
+    """`df`, after telling its session to hand at most BATCH_ROWS rows at a time to Python.
+
+    Texts can be long, and a worker holds a whole batch of them. A smaller setting stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(key, "10000")) <= BATCH_ROWS:
+        conf.set(key, BATCH_ROWS)
+    return df
+
+
 class Tables:
     """Tables that one call writes. `close` removes them all; what a result still reads belongs in another `Tables`."""
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brand_affinity.llm.tables import short_batches
 from brand_affinity.llm.text_arrays import slices, text_buffers
 from brand_affinity.llm.token_ids import encoder
 
@@ -34,7 +35,7 @@ def token_count(text, ranks_path: str):
 
 def length_histogram(documents: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """(n_tokens, n_docs): how many documents have each encoded length."""
-    lengths = documents.select(token_count(F.col(text_col), ranks_path).alias("n_tokens"))
+    lengths = short_batches(documents).select(token_count(F.col(text_col), ranks_path).alias("n_tokens"))
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 
