@@ -20,6 +20,12 @@ def _factor_sql(seed: int, side: str, id_sql: str, f: int) -> str:
     return f"((cast(conv(substring(md5({key}), 1, 8), 16, 10) AS double) + 0.5) / {_TWO_32!r})"
 
 
+def held_out(seed: int, share: float) -> Column:
+    """Whether a (userid, brand_cd) pair belongs to the share of ratings kept from training."""
+    key = f"concat('{int(seed)}|h|', userid, '|', brand_cd)"
+    return F.expr(f"(cast(conv(substring(md5({key}), 1, 8), 16, 10) AS double) + 0.5) / {_TWO_32!r} < {float(share)!r}")
+
+
 def init_factor(seed: int, side: str, id_col: str, f: int) -> Column:
     """The starting value of factor `f` for the id in column `id_col`."""
     return F.expr(_factor_sql(seed, side, f"`{id_col}`", f))

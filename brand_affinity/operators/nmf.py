@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brand_affinity.functions.hashing import init_factor_array
@@ -192,22 +192,44 @@ def factors_long(model: FactorModel) -> DataFrame:
     return users.unionByName(brands).select("side", "id", F.col("f").cast("int"), "value")
 
 
+def numbered(ids: DataFrame) -> DataFrame:
+    """Distinct ids with numbers from 0 without gaps (id_ix): each partition numbers its own, above those before it."""
+    placed = checkpoint(ids.sort("id").select("id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")))
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("low"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("part", "low", before.alias("before"))  # one row per partition
+    return placed.join(starts, "part").select("id", (F.col("at") - F.col("low") + F.col("before")).cast("int").alias("id_ix"))
+
+
+def holdout_error(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """Per split ('train' or 'test', always both): ratings, those the model can score, and its error on them."""
+    est = F.expr("least(greatest(aggregate(zip_with(p, q, (a, b) -> a * b), 0D, (s, x) -> s + x), 0D), 1D)")
+    brands = F.broadcast(model.brands) if model.broadcast_brands else model.brands
+    rated = ratings.join(model.users, "userid", "left").join(brands, "brand_cd", "left")
+    known = F.col("p").isNotNull() & F.col("q").isNotNull()
+    off = rated.select("split", F.when(known, F.col("staytime_ratio") - est).alias("off"))
+    found = off.groupBy("split").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count("off").alias("scored"), F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse"), F.avg(F.abs("off")).alias("mae")
+    )
+    both = ratings.sparkSession.createDataFrame([("train",), ("test",)], "split string")
+    return both.join(found, "split", "left").select("split", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("ratings", "scored")], "rmse", "mae")
+
+
 def als_nonnegative_fit(
     ratings: DataFrame, n_factors: int = 20, reg: float = 0.06, max_iter: int = 10, seed: int = 42
 ) -> DataFrame:
     """Fallback model: MLlib's non-negative ALS on the same ratings.
 
-    MLlib needs integer ids, so devices and brands are indexed first (by a
-    distributed string index); the factors are returned against the text ids
-    as side, id, f, value.
+    MLlib needs integer ids. They are numbered where the ids lie (see
+    `numbered`), and the factors are returned against the text ids as side, id,
+    f, value.
     """
-    from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
 
-    indexed = (
-        StringIndexer(inputCols=["userid", "brand_cd"], outputCols=["u_ix", "b_ix"], stringOrderType="alphabetAsc")
-        .fit(ratings)
-        .transform(ratings)
+    user_ids = numbered(ratings.select(F.col("userid").alias("id")).distinct())
+    brand_ids = numbered(ratings.select(F.col("brand_cd").alias("id")).distinct())
+    indexed = ratings.join(user_ids.select(F.col("id").alias("userid"), F.col("id_ix").alias("u_ix")), "userid").join(
+        brand_ids.select(F.col("id").alias("brand_cd"), F.col("id_ix").alias("b_ix")), "brand_cd"
     )
     als = ALS(
         rank=n_factors,
@@ -220,9 +242,7 @@ def als_nonnegative_fit(
         seed=seed,
         coldStartStrategy="drop",
     )
-    fitted = als.fit(indexed.select(F.col("u_ix").cast("int"), F.col("b_ix").cast("int"), "staytime_ratio"))
-    user_ids = indexed.select(F.col("u_ix").cast("int").alias("id_ix"), F.col("userid").alias("id")).distinct()
-    brand_ids = indexed.select(F.col("b_ix").cast("int").alias("id_ix"), F.col("brand_cd").alias("id")).distinct()
+    fitted = als.fit(indexed.select("u_ix", "b_ix", "staytime_ratio"))
     users = fitted.userFactors.join(user_ids, fitted.userFactors["id"] == user_ids["id_ix"]).select(
         F.lit("u").alias("side"), user_ids["id"].alias("id"), F.posexplode("features").alias("f", "value")
     )

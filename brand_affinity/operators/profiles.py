@@ -60,46 +60,27 @@ def view_quality_report(views: DataFrame, products: DataFrame) -> DataFrame:
 
     Repeats are rows minus distinct rows of the day over all five columns,
     with nulls equal; they come from one grouping of identical rows, whose
-    partial aggregation collapses retries before the shuffle. Unknown items
-    are found with an anti join against the catalog's distinct product ids.
+    partial aggregation collapses retries before the shuffle. Only counts per
+    day and item are compared with the catalog, never single views.
     """
-    stay = F.col("staytime")
-    known = products.select(F.col("prd_id").alias("_item")).distinct()
-    flagged = views.join(
-        known, views["itemid"].cast("string") == known["_item"], "left"
-    ).select(
-        "dt",
-        "pcid",
-        "itemid",
-        "staytime",
-        "view_ts",
-        (F.col("itemid").isNotNull() & F.col("_item").isNull()).alias("_unknown"),
-    )
-    per_row = flagged.groupBy("dt", "pcid", "itemid", "staytime", "view_ts", "_unknown").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    n = F.col("n")
-    return per_row.groupBy("dt").agg(
+    stay, n = F.col("staytime"), F.col("n")
+    per_row = views.groupBy("dt", "pcid", "itemid", "staytime", "view_ts").agg(F.count(F.lit(1)).alias("n"))
+    count = lambda condition: F.sum(F.when(condition, n).otherwise(0))
+    filed_late = F.col("view_ts").isNotNull() & (F.date_format(utc_date("view_ts"), "yyyyMMdd") < F.col("dt"))
+    days = per_row.groupBy("dt").agg(
         F.sum(n).alias("rows"),
-        F.sum(F.when(F.col("pcid").isNull() | (F.trim(F.col("pcid")) == ""), n).otherwise(0)).alias("null_device"),
-        F.sum(F.when(F.col("itemid").isNull(), n).otherwise(0)).alias("null_item"),
-        F.sum(F.when(F.col("_unknown"), n).otherwise(0)).alias("unknown_item"),
-        F.sum(F.when(nan_to_null(stay).isNull(), n).otherwise(0)).alias("missing_dwell"),
-        F.sum(F.when(stay == 0, n).otherwise(0)).alias("zero_dwell"),
-        F.sum(F.when(stay < 0, n).otherwise(0)).alias("negative_dwell"),
+        count(F.col("pcid").isNull() | F.col("pcid").rlike(r"(?U)^\s*$")).alias("null_device"),
+        count(F.col("itemid").isNull()).alias("null_item"),
+        count(nan_to_null(stay).isNull()).alias("missing_dwell"),
+        count(stay == 0).alias("zero_dwell"),
+        count(stay < 0).alias("negative_dwell"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeats"),
-        F.sum(
-            F.when(
-                F.col("view_ts").isNotNull()
-                & (F.date_format(utc_date("view_ts"), "yyyyMMdd") < F.col("dt")),
-                n,
-            ).otherwise(0)
-        ).alias("late"),
-    ).select(
-        "dt", *[F.col(c).cast("long").alias(c) for c in (
-            "rows", "null_device", "null_item", "unknown_item", "missing_dwell",
-            "zero_dwell", "negative_dwell", "repeats", "late")]
+        count(filed_late).alias("late"),
     )
+    per_item = views.where("itemid is not null").groupBy("dt", F.col("itemid").cast("string").alias("prd_id")).agg(F.count(F.lit(1)).alias("n"))
+    unknown = per_item.join(products.select("prd_id").distinct(), "prd_id", "left_anti").groupBy("dt").agg(F.sum("n").alias("unknown_item"))
+    columns = ("rows", "null_device", "null_item", "unknown_item", "missing_dwell", "zero_dwell", "negative_dwell", "repeats", "late")
+    return days.join(unknown, "dt", "left").select("dt", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in columns])
 
 
 def approx_device_reach(events: DataFrame) -> DataFrame:

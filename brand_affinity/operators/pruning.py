@@ -142,11 +142,10 @@ def _with_density(agg: DataFrame) -> DataFrame:
     )
 
 
-def approx_interaction_stats(edges: DataFrame, exact_below: int = 1000) -> DataFrame:
+def approx_interaction_stats(edges: DataFrame) -> DataFrame:
     """interaction_stats with distinct counts estimated by HyperLogLog sketches.
 
-    A count whose estimate is below `exact_below` is counted exactly instead,
-    so small logs report exact numbers.
+    A sketch lists its values while they are few, so small counts are exact.
     """
     est = edges.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("userid"), 14)).alias("users_est"),
@@ -156,10 +155,6 @@ def approx_interaction_stats(edges: DataFrame, exact_below: int = 1000) -> DataF
     ).first()
     users = est["users_est"] or 0
     brands = est["brands_est"] or 0
-    if users < exact_below:
-        users = edges.select("userid").distinct().count()
-    if brands < exact_below:
-        brands = edges.where(F.col("brand_cd").isNotNull()).select("brand_cd").distinct().count()
     brands += int(est["null_brand"] or 0)
     spark = edges.sparkSession
     row = spark.createDataFrame(

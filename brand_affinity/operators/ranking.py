@@ -65,6 +65,12 @@ def suppression_report(ranked: DataFrame) -> DataFrame:
     )
 
 
+def restricted_brand_audit(ranked: DataFrame, restricted: DataFrame) -> DataFrame:
+    """Per restricted brand: unexposed devices whose k best held it before suppression, 0 included."""
+    seen = ranked.where(F.col("restricted") & F.col("unexposed")).groupBy("brand_cd").agg(F.count(F.lit(1)).alias("devices"))
+    return restricted.select(F.col("brd_id").alias("brand_cd")).join(seen, "brand_cd", "left").select("brand_cd", F.coalesce("devices", F.lit(0)).alias("devices"))
+
+
 def top_list_sources(ranked: DataFrame) -> DataFrame:
     """Per device: published entries that are observed shares or predictions."""
     return ranked.groupBy("userid").agg(

@@ -5,11 +5,13 @@ as `<name>.parquet`, plus optional `JobParams`, and returns a DataFrame. The
 stages of the job (pruned core, ratings, fitted model) are built once per
 session, folder and parameters and shared by every report that needs them,
 so asking for the ranked lists after the model report does not refit.
-`fresh_run` drops that sharing for one call.
+Changed source files start a new run, and jobs that publish always do.
 """
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,10 @@ from brand_affinity.operators import exposure, extract, nmf, profiles, pruning,
 from brand_affinity.operators.joins import checked_broadcast, dimension_join
 from brand_affinity.plans import rollup
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
-from brand_affinity.sources.tables import SourceTables, read_parquet_tables
+from brand_affinity.functions.hashing import held_out
+from brand_affinity.session import path_state
+from brand_affinity.sources.sinks import publish_orc_table
+from brand_affinity.sources.tables import DEALS, DEVICE_MAP, MEMBERS, PRODUCTS, VIEWS, SourceTables, read_parquet_tables
 
 _RUNS: dict[tuple, BrandPreferenceRun] = {}
 
@@ -27,7 +32,9 @@ def shared_run(
     spark: SparkSession, source_dir: str, params: JobParams | None = None, decay: bool = False
 ) -> BrandPreferenceRun:
     params = params or JobParams.default()
-    key = (spark.sparkContext.applicationId, source_dir, params, decay)
+    # A table that has changed since makes a run of its own.
+    state = tuple(path_state(spark, f"{source_dir.rstrip('/')}/{t}.parquet") for t in (VIEWS, DEVICE_MAP, MEMBERS, PRODUCTS, DEALS))
+    key = (spark.sparkContext.applicationId, source_dir, state, params, decay)
     run = _RUNS.get(key)
     if run is None:
         run = BrandPreferenceRun(spark, read_parquet_tables(spark, source_dir), params, decay)
@@ -131,10 +138,12 @@ def prune_to_core(spark, source_dir, params=None) -> DataFrame:
     """The row-level events of the two-threshold core."""
     p = _p(params)
     run = shared_run(spark, source_dir, p)
-    keys = run.core.select("userid", "brand_cd")
-    events = extract.member_brand_events(run.tables, p)
-    cond = (events["userid"] == keys["userid"]) & events["brand_cd"].eqNullSafe(keys["brand_cd"])
-    return events.join(keys, cond, "left_semi")
+    # An event survives exactly when its device and its brand, if any, both do.
+    gone = run.edges.select("brand_cd").distinct().join(run.core.select("brand_cd").distinct(), "brand_cd", "left_anti").where("brand_cd is not null")
+    gone, _ = checked_broadcast(gone, p.max_broadcast_rows)
+    events = extract.member_brand_events(run.tables, p).join(gone, "brand_cd", "left_anti")
+    devices = run.core.select("userid").distinct()
+    return dimension_join(events, devices, "userid", "left_semi", p.max_broadcast_rows).select(*extract.EVENT_COLUMNS)
 
 
 def prune_rounds(spark, source_dir, params=None) -> DataFrame:
@@ -228,6 +237,15 @@ def nmf_training_error(spark, source_dir, params=None) -> DataFrame:
     return spark.createDataFrame(errors, "epoch int, ratings long, rmse double")
 
 
+def brand_preference_holdout(spark, source_dir, params=None, share: float = 0.2) -> DataFrame:
+    """The factor model's error on a share of the ratings that it was not fitted to, beside that on the others."""
+    p = _p(params)
+    run = shared_run(spark, source_dir, p)
+    rated = run.ratings.withColumn("split", F.when(held_out(p.seed, share), "test").otherwise("train"))
+    model = run.fit(nmf.prepare_ratings(rated.where("split = 'train'")))[0]
+    return nmf.holdout_error(rated, model)
+
+
 def cohort_nmf_fit(spark, source_dir, params=None) -> DataFrame:
     run = shared_run(spark, source_dir, params)
     split = exposure.cohort_split(run.flagged)
@@ -289,6 +307,13 @@ def suppression_report(spark, source_dir, params=None) -> DataFrame:
     return ranking.suppression_report(shared_run(spark, source_dir, params).ranked())
 
 
+def restricted_brand_audit(spark, source_dir, params=None) -> DataFrame:
+    """How many unexposed devices each restricted brand would have reached without suppression."""
+    run = shared_run(spark, source_dir, params)
+    restricted = extract.require_rows(run.restricted, "the restricted brand list")
+    return ranking.restricted_brand_audit(run.ranked(), restricted)
+
+
 def top_list_sources(spark, source_dir, params=None) -> DataFrame:
     return ranking.top_list_sources(shared_run(spark, source_dir, params).ranked())
 
@@ -312,7 +337,7 @@ def brand_preference(
     spark, source_dir, params=None, table: str = "brand_preference", location_root: str | None = None
 ) -> DataFrame:
     """Run the whole job and overwrite `table`; return the published table."""
-    run = shared_run(spark, source_dir, params)
+    run = fresh_run(spark, source_dir, params)
     return run.publish(table, _location(spark, location_root))
 
 
@@ -329,22 +354,24 @@ def brand_preference_decayed(
     spark, source_dir, params=None, table: str = "brand_preference_decayed", location_root: str | None = None
 ) -> DataFrame:
     """The whole job with the recency discount applied before shares."""
-    run = shared_run(spark, source_dir, params, decay=True)
+    run = fresh_run(spark, source_dir, params, decay=True)
     return run.publish(table, _location(spark, location_root))
 
 
-def cohort_brand_preference(spark, source_dir, params=None) -> DataFrame:
+def cohort_brand_preference(
+    spark, source_dir, params=None, table: str = "cohort_brand_preference", location_root: str | None = None
+) -> DataFrame:
     """Lists from separate models per cohort: all, unexposed and exposed devices.
 
     Each cohort's ratings get their own model; each device is scored by its
     own cohort's model over that cohort's brands, and also by the model of
-    all devices. One row per cohort and device, in the published format.
+    all devices. One row per cohort and device, published by overwriting `table`.
     """
     p = _p(params)
-    run = shared_run(spark, source_dir, p)
+    run = fresh_run(spark, source_dir, p)
     flagged = run.flagged
     exposed = exposure.user_exposure(flagged)
-    out = run.output().select(F.lit("all").alias("cohort"), "*")
+    out = run.run_checked().select(F.lit("all").alias("cohort"), "*")
     for cohort, want in (("unexposed", False), ("exposed", True)):
         users = exposed.where(F.col("exposed") == F.lit(want)).select("userid")
         part_flagged = flagged.join(users, "userid", "left_semi")
@@ -356,7 +383,8 @@ def cohort_brand_preference(spark, source_dir, params=None) -> DataFrame:
         devices = scoring.device_rows(part_flags, model)
         lists = scoring.ranked_lists(devices, model, run.restricted, p.k, p.max_broadcast_rows)
         out = out.unionByName(ranking.format_output(lists).select(F.lit(cohort).alias("cohort"), "*"))
-    return out
+    publish_orc_table(out, table, _location(spark, location_root))
+    return spark.table(table)
 
 
 # profiles --------------------------------------------------------------------
@@ -378,7 +406,7 @@ def view_quality_report(spark, source_dir, params=None) -> DataFrame:
 
 
 def approx_device_reach(spark, source_dir, params=None) -> DataFrame:
-    return profiles.approx_device_reach(member_brand_events(spark, source_dir, params))
+    return profiles.approx_device_reach(_edges(spark, source_dir, params))
 
 
 def approx_frequent_brands(spark, source_dir, params=None) -> DataFrame:
@@ -392,5 +420,6 @@ def device_brand_day_rollup(
     """Replace the given days (default: every day of the window) in the daily
     (dt, device, brand) rollup at `rollup_path` and return the whole rollup."""
     p = _p(params)
-    path = rollup_path or f"{_location(spark, None).rstrip('/')}/device_brand_day_rollup"
+    source = md5(source_dir.encode()).hexdigest()[:12]  # each source has a rollup of its own
+    path = rollup_path or f"{_location(spark, None).rstrip('/')}/device_brand_day_rollup-{source}"
     return rollup.run_days(spark, _tables(spark, source_dir), p, days, path)

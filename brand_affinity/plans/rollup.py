@@ -36,7 +36,11 @@ def run_days(
     lo, hi = min(days), max(days)
     # The event log is read over the span of the requested days only.
     span = params.with_(target_date=f"{hi[:4]}-{hi[4:6]}-{hi[6:]}", days=_span(lo, hi))
-    replace_day_partitions(day_rollup(tables, span, days), path)
+    # A row without events for each day, so that days that have lost all their views are replaced too.
+    marks = spark.createDataFrame([(d,) for d in days], "dt string").selectExpr(
+        "dt", "cast(null as string) AS userid", "cast(null as string) AS brand_cd", "0L AS events", "0.0D AS dwell"
+    )
+    replace_day_partitions(day_rollup(tables, span, days).unionByName(marks), path)
     return read_rollup(spark, path)
 
 
@@ -49,7 +53,7 @@ def _span(lo: str, hi: str) -> int:
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     schema = "userid string, brand_cd string, events bigint, dwell double, dt string"
     df = spark.read.schema(schema).parquet(path)
-    return df.select(F.col("dt").cast("string").alias("dt"), "userid", "brand_cd", "events", "dwell")
+    return df.where("events > 0").select(F.col("dt").cast("string").alias("dt"), "userid", "brand_cd", "events", "dwell")
 
 
 def window_totals(rollup: DataFrame, first_day: str, last_day: str) -> DataFrame:

@@ -60,6 +60,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Modification time, bytes and number of files of a file or folder; it changes when the data there do."""
+    fs, hpath = _fs_path(spark, path)
+    summary = fs.getContentSummary(hpath)
+    return fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))

@@ -29,11 +29,14 @@ def publish_orc_table(df: DataFrame, table: str, location_root: str) -> str:
     Returns the version folder that now holds the table.
     """
     spark = df.sparkSession
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        _require_same_definition(df, table)
     folder = _SAFE.sub("_", table)
     version = f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
     target = f"{location_root.rstrip('/')}/{folder}/{version}"
     df.write.format("orc").mode("errorifexists").save(target)
-    if spark.catalog.tableExists(table):
+    if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
@@ -41,6 +44,18 @@ def publish_orc_table(df: DataFrame, table: str, location_root: str) -> str:
     return target
 
 
+def _require_same_definition(df: DataFrame, table: str) -> None:
+    """Only the location of an existing table is changed, so its format and columns must already be those of `df`."""
+    spark = df.sparkSession
+    told = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    provider = (told.get("Provider") or "").lower()
+    if provider != "orc":
+        raise ValueError(f"table {table} is stored as {provider or 'a view'}, not as ORC: drop it or publish under another name")
+    columns = spark.table(table).dtypes
+    if columns != df.dtypes:
+        raise ValueError(f"table {table} has the columns {columns}, not {df.dtypes}")
+
+
 def replace_day_partitions(df: DataFrame, path: str, day_col: str = "dt") -> None:
     """Overwrite the `day_col` partitions of the table at `path` found in `df`."""
     (

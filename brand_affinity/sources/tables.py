@@ -40,9 +40,15 @@ class SourceTables:
     deals: DataFrame
 
 
+def _views(views: DataFrame) -> DataFrame:
+    """The view log's columns. A day read from folder names may come as a number, and not every log keeps the time of a view."""
+    view_ts = F.col("view_ts") if "view_ts" in views.columns else F.lit(None).cast("timestamp").alias("view_ts")
+    return views.select(F.col("dt").cast("string").alias("dt"), "pcid", "itemid", "staytime", view_ts)
+
+
 def _shape(views, device_map, members, products, deals) -> SourceTables:
     return SourceTables(
-        views=views.select("dt", "pcid", "itemid", "staytime", "view_ts"),
+        views=_views(views),
         device_map=device_map.select(
             F.col("pcid").cast("string").alias("pcid"),
             id_text(device_map, "userid").alias("userid"),
@@ -84,5 +90,5 @@ def read_catalog_tables(spark: SparkSession, database: str | None = None) -> Sou
 
 
 def read_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw view log alone, in its stored types."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{VIEWS}.parquet")
+    """The raw view log alone, in its stored types but for the day, which is text."""
+    return _views(spark.read.parquet(f"{source_dir.rstrip('/')}/{VIEWS}.parquet"))

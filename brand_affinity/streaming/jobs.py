@@ -47,10 +47,10 @@ def stream_member_brand_events(
     return spark.read.parquet(f"{root}/events")
 
 
-def _totals_job(spark, totals, root, keys, values, schema) -> DataFrame:
-    query = update_totals(totals, f"{root}/totals", f"{root}/progress")
+def _totals_job(spark, totals, root, keys, schema) -> DataFrame:
+    query = update_totals(totals, f"{root}/totals", f"{root}/progress", keys)
     query.awaitTermination()
-    return current_totals(spark, f"{root}/totals", keys, values, schema)
+    return current_totals(spark, f"{root}/totals", schema)
 
 
 def _sum_dwell(col: str = "staytime"):
@@ -66,7 +66,7 @@ def stream_user_brand_dwell(
     )
     root = _root(spark, output_root, "stream-user-brand")
     return _totals_job(
-        spark, totals, root, ["userid", "brand_cd"], ["events", "dwell"],
+        spark, totals, root, ["userid", "brand_cd"],
         "userid string, brand_cd string, events bigint, dwell double",
     )
 
@@ -82,7 +82,7 @@ def stream_daily_brand_dwell(
     )
     root = _root(spark, output_root, "stream-daily-brand")
     per_device = _totals_job(
-        spark, totals, root, ["dt", "brand_cd", "userid"], ["events", "dwell"],
+        spark, totals, root, ["dt", "brand_cd", "userid"],
         "dt string, brand_cd string, userid string, events bigint, dwell double",
     )
     return per_device.groupBy("dt", "brand_cd").agg(
@@ -103,7 +103,7 @@ def stream_event_day_dwell(
     )
     root = _root(spark, output_root, "stream-event-day")
     return _totals_job(
-        spark, totals, root, ["view_day", "brand_cd"], ["events", "dwell"],
+        spark, totals, root, ["view_day", "brand_cd"],
         "view_day date, brand_cd string, events bigint, dwell double",
     )
 
@@ -119,7 +119,7 @@ def stream_dwell_shares(
     )
     root = _root(spark, output_root, "stream-shares")
     edges = _totals_job(
-        spark, totals, root, ["userid", "brand_cd"], ["events", "dwell"],
+        spark, totals, root, ["userid", "brand_cd"],
         "userid string, brand_cd string, events bigint, dwell double",
     )
     return ratings.dwell_share(edges)

@@ -10,10 +10,13 @@ from brand_affinity.sources.sinks import publish_orc_table
 def test_hot_key_split_equals_plain_join(spark):
     fact = spark.createDataFrame([("hot", i) for i in range(50)] + [("k1", 1), ("k2", 2), (None, 3)], "k string, v int")
     dim = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k3", "three")], "k string, name string")
+    dim = dim.union(spark.createDataFrame([("k4", "four")], dim.schema))
     plain = sorted(map(tuple, fact.join(dim, "k").collect()))
     for how in ("inner", "left_semi", "left_anti"):
         expected = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=str)
-        split = sorted(map(tuple, dimension_join(fact, dim, "k", how, max_broadcast_rows=0, hot_key_rows=10).collect()), key=str)
+        parts = dimension_join(fact, dim, "k", how, max_broadcast_rows=2, hot_key_rows=10)
+        assert "Union" in parts._jdf.queryExecution().optimizedPlan().toString()  # the hot key goes its own way
+        split = sorted(map(tuple, parts.collect()), key=str)
         broadcast = sorted(map(tuple, dimension_join(fact, dim, "k", how).collect()), key=str)
         assert split == expected and broadcast == expected
     assert len(plain) == 51
@@ -33,6 +36,14 @@ def test_publish_replaces_whole_table_and_failure_keeps_old(spark, tmp_path):
     assert sorted(r.userid for r in spark.table("published_test").collect()) == ["u2", "u3"]
 
 
+def test_publish_refuses_a_table_of_another_format(spark, tmp_path):
+    rows = spark.createDataFrame([("u1", "A")], "userid string, brand string")
+    rows.write.format("parquet").option("path", f"{tmp_path}/old").saveAsTable("parquet_output")
+    with pytest.raises(ValueError, match="not as ORC"):
+        publish_orc_table(rows, "parquet_output", str(tmp_path / "tables"))
+    assert spark.table("parquet_output").count() == 1
+
+
 def test_job_refuses_an_empty_window_and_keeps_the_table(spark, sf0001, tmp_path):
     from brand_affinity.config import JobParams
     from brand_affinity.operators.extract import EmptyInputError
