@@ -132,7 +132,7 @@ def pack_rows(documents: DataFrame, ranks_path: str, capacity: int = CAPACITY, p
 
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            for i, j in slices(text_buffers(texts)[1], 4_000_000):
+            for i, j in slices(text_buffers(texts)[1]):
                 waiting.append((keys.slice(i, j - i), *encode(texts.slice(i, j - i))))
                 if sum(len(w[1]) for w in waiting) >= GROUP_IDS:
                     yield from flush()

@@ -126,7 +126,7 @@ def search(words: Words, strings: TestStrings, hashed: RangeHash) -> tuple[np.nd
 def _hits(texts: pa.Array, blocks: list[TestStrings], hashed: RangeHash) -> pa.Array:
     raw, offsets = text_buffers(texts)
     out = []
-    for i, j in slices(offsets):
+    for i, j in slices(offsets, 1_000_000):  # long slices give each jump more lanes
         words = find_words(raw[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], hashed)
         n_docs, n_words = j - i, len(words.hashes)
         edge, pairs = np.zeros(n_words + 1, np.int64), []

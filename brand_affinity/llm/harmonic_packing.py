@@ -111,7 +111,7 @@ def pack(documents: DataFrame, ranks_path: str, capacity: int = CAPACITY, end_id
 
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            for i, j in slices(text_buffers(texts)[1], 4_000_000):
+            for i, j in slices(text_buffers(texts)[1]):
                 new = _pieces(keys.slice(i, j - i), texts.slice(i, j - i), encode, capacity, end_id, smallest)
                 placed, of, offset, waiting = _fill(pa.concat_tables([waiting, new]) if waiting is not None else new, capacity)
                 if len(of):
