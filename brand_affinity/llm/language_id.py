@@ -100,7 +100,7 @@ def document_frequencies(documents: DataFrame, text_col: str) -> DataFrame:
 def _features(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     used = np.flatnonzero(counts)
     x = (1 + np.log(counts[used])) * idf[used]
-    return used, x / max(float(np.sqrt(x @ x)), 1e-12)
+    return used.astype(np.int32), (x / max(float(np.sqrt(x @ x)), 1e-12)).astype(np.float32)
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:

@@ -37,6 +37,8 @@ RECALL = 0.99
 DEPTH = 3
 SMALL = 256
 SKETCH = 64
+#: About as many shingles are counted at a time.
+RANGE_ELEMENTS = 500_000
 #: Ids that may be broadcast: 16 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -190,19 +192,24 @@ def _candidates(runs: int, least: int):
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of common elements of each two sets."""
-    tokens, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    shared = counts[which] > 1
-    row, column = row[shared], (np.cumsum(counts > 1) - 1)[which[shared]]
+    """The number of common elements of each two sorted sets, counted for one range of hashes after another."""
     common = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for a in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
-        low, high = np.searchsorted(column, [a, a + 8192])
-        part = np.zeros((len(sets), 8192), np.float32)
-        part[row[low:high], column[low:high] - a] = 1
-        common += part @ part.T
+    n = sum(map(len, sets)) // RANGE_ELEMENTS + 1
+    limits = np.array([(k << 64) // n for k in range(1, n)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, limits), len(s)] for s in sets])
+    for k in range(n):
+        parts = [s[a:b] for s, a, b in zip(sets, cuts[:, k], cuts[:, k + 1])]
+        _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in parts])
+        shared = counts[which] > 1
+        row, column = row[shared], (np.cumsum(counts > 1) - 1)[which[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for a in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+            low, high = np.searchsorted(column, [a, a + 8192])
+            part = np.zeros((len(sets), 8192), np.float32)
+            part[row[low:high], column[low:high] - a] = 1
+            common += part @ part.T
     return common
 
 

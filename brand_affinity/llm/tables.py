@@ -12,17 +12,20 @@ from brand_affinity.session import remove_own_folder, run_folder
 
 
 BATCH_ROWS = 1000
+BATCH_BYTES = 4_000_000
 
 
 def short_batches(df: DataFrame) -> DataFrame:
-    """`df`, after telling its session to hand at most BATCH_ROWS rows at a time to Python.
+    """`df`, after telling its session to hand at most BATCH_ROWS rows or about BATCH_BYTES at a time to Python.
 
-    Texts can be long, and a worker holds a whole batch of them. A smaller setting stays.
+    Texts can be long, and a worker holds a whole batch of them. Smaller settings stay.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     conf = df.sparkSession.conf
-    if not 0 < int(conf.get(key, "10000")) <= BATCH_ROWS:
-        conf.set(key, BATCH_ROWS)
+    for key, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        key = f"spark.sql.execution.arrow.{key}"
+        now = conf.get(key).lower().removesuffix("b")
+        if not now.isdigit() or not 0 < int(now) <= most:
+            conf.set(key, most)
     return df
 
 
