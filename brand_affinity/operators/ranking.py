@@ -52,6 +52,17 @@ def format_output(lists: DataFrame) -> DataFrame:
     )
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the `old` lists into the `new` ones: brands added, removed or moved, with both positions from 1.
+
+    Both have userid and brands. A device that one side lacks has an empty list there.
+    """
+    placed = lambda lists, name: lists.select("userid", F.posexplode("brands").alias("at", "brand_cd")).select("userid", "brand_cd", (F.col("at") + 1).alias(name))
+    both = placed(old, "old_position").join(placed(new, "new_position"), ["userid", "brand_cd"], "full")
+    change = F.when(F.col("old_position").isNull(), "added").when(F.col("new_position").isNull(), "removed").otherwise("moved")
+    return both.where(~F.col("old_position").eqNullSafe(F.col("new_position"))).select("userid", "brand_cd", change.alias("change"), "old_position", "new_position")
+
+
 def suppression_report(ranked: DataFrame) -> DataFrame:
     """Per unexposed device that lost an entry: removed and kept counts."""
     return (

@@ -10,13 +10,14 @@ Changed source files start a new run, and jobs that publish always do.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.operators import exposure, extract, nmf, profiles, pruning, ranking, ratings, scoring
+from brand_affinity.operators import exposure, extract, nmf, profiles, pruning, ranking, ratings, scoring, similarity
 from brand_affinity.operators.joins import checked_broadcast, dimension_join
 from brand_affinity.plans import rollup
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
@@ -387,6 +388,16 @@ def cohort_brand_preference(
     return spark.table(table)
 
 
+def brand_preference_changes(spark, source_dir, params=None, earlier_date: str | None = None) -> DataFrame:
+    """What changed in the published lists since the run of `earlier_date` (default: the day before)."""
+    p = _p(params)
+    earlier = earlier_date or (date.fromisoformat(p.target_date) - timedelta(days=1)).isoformat()
+    old, new = (shared_run(spark, source_dir, p.with_(target_date=day)) for day in (earlier, p.target_date))
+    for run in (old, new):
+        run.run_checked()
+    return ranking.list_changes(old.lists(), new.lists())
+
+
 # profiles --------------------------------------------------------------------
 def brand_reach(spark, source_dir, params=None) -> DataFrame:
     return profiles.brand_reach(member_brand_events(spark, source_dir, params))
@@ -400,6 +411,12 @@ def device_activity_profile(spark, source_dir, params=None) -> DataFrame:
     return profiles.device_activity_profile(member_brand_events(spark, source_dir, params))
 
 
+def similar_brands(spark, source_dir, params=None) -> DataFrame:
+    """Per brand the k brands that the same devices spend their time on."""
+    p = _p(params)
+    return similarity.similar_brands(shared_run(spark, source_dir, p).ratings, p.k)
+
+
 def view_quality_report(spark, source_dir, params=None) -> DataFrame:
     t = _tables(spark, source_dir)
     return profiles.view_quality_report(t.views, t.products)
