@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brand_affinity.operators.joins import checked_broadcast
-from brand_affinity.session import checkpoint, static_partitioning
+from brand_affinity.session import RunTables, checkpoint, static_partitioning
 
 
 def _branded(events_col: str = "events") -> F.Column:
@@ -67,11 +67,19 @@ class RoundStats:
 
 
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition edges by device and checkpoint them."""
+    """Hash-partition edges by device and checkpoint them.
+
+    The joins behind them run first, under adaptive execution, which splits
+    their skewed partitions; only the partitioning by device is static.
+    """
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = RunTables(spark, "edges")
+    reduced, written = store.plain(edges)
     with static_partitioning(spark):
-        return checkpoint(edges.repartition(n, "userid"))
+        out = checkpoint(reduced.repartition(n, "userid"))
+    store.drop(written)
+    return out
 
 
 def core_edges(
@@ -88,12 +96,12 @@ def core_edges(
     to the first round that removes nothing. `prepared` says that `edges`
     already come from `prepare_edges`.
     """
+    current = edges if prepared else prepare_edges(edges)
     with static_partitioning(edges.sparkSession):
-        return _core_edges(edges, min_brand_events, min_user_events, max_broadcast_rows, with_stats, prepared)
+        return _core_edges(current, min_brand_events, min_user_events, max_broadcast_rows, with_stats)
 
 
-def _core_edges(edges, min_brand_events, min_user_events, max_broadcast_rows, with_stats, prepared):
-    current = edges if prepared else prepare_edges(edges)
+def _core_edges(current, min_brand_events, min_user_events, max_broadcast_rows, with_stats):
     count = current.count()
     stats: list[RoundStats] = []
     r = 0

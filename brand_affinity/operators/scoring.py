@@ -10,15 +10,15 @@ against the brand factors as one dense matrix product in NumPy, keeping only
 what the caller asks for: the k best per device, the final lists, the tie
 report, or, for the grid reports, every cell.
 
-The brand factors reach the tasks as a Spark broadcast. Their size is checked
-first; when there are more brands than one broadcast should hold, they are
-split into blocks, each block is scored on its own, and the per-block k best
-are merged by a Spark window, which gives the same result.
+The brand factors reach the tasks in blocks of bounded size, each a Spark
+broadcast. Every block is scored on its own and gives its k best per device; a
+Spark window merges them. One block is the usual case of the same path.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from brand_affinity.operators.nmf import FactorModel
+from brand_affinity.operators.ranking import collect_ranked_lists
 from pyspark import cloudpickle
 
 # The task functions below are shipped by value, so Python workers can run
@@ -38,10 +39,11 @@ RANKED_SCHEMA = (
     "userid string, rank int, brand_cd string, score double, observed boolean, "
     "restricted boolean, unexposed boolean"
 )
-LISTS_SCHEMA = "userid string, brands array<string>, scores array<double>"
-TIES_SCHEMA = "userid string, cut_score double, tied bigint, inside bigint"
+BEST_SCORES_SCHEMA = "userid string, score double, n bigint"
 
 _CELL_BUDGET = 2_000_000
+#: Bytes of brand ids and factors that one broadcast may hold.
+_BLOCK_BYTES = 64_000_000
 
 
 def device_rows(flagged: DataFrame, model: FactorModel) -> DataFrame:
@@ -63,25 +65,20 @@ def device_rows(flagged: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def _brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int) -> list[dict]:
+def _brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int) -> Iterator[dict]:
+    """The brands in blocks, one at a time on the driver."""
     flags = restricted.select(F.col("brd_id").alias("brand_cd"), F.lit(True).alias("_r")).distinct()
-    brands = model.brands.join(F.broadcast(flags) if model.broadcast_brands else flags, "brand_cd", "left")
+    brands = model.brands.join(flags, "brand_cd", "left")
     brands = brands.select("brand_cd", "q", F.coalesce("_r", F.lit(False)).alias("restricted"))
-    n = model.brands.count()
-    blocks = max(1, -(-n // max(1, max_rows)))
-    out = []
+    rows = max(1, min(max_rows, _BLOCK_BYTES // (8 * model.n_factors + 64)))
+    blocks = max(1, -(-model.brands.count() // rows))
     for b in range(blocks):
-        part = brands if blocks == 1 else brands.where(F.pmod(F.xxhash64("brand_cd"), F.lit(blocks)) == b)
-        pdf = part.toPandas().sort_values("brand_cd", kind="stable")
-        q = np.array(pdf["q"].tolist(), dtype=np.float64).reshape(len(pdf), model.n_factors)
-        out.append(
-            {
-                "brands": pdf["brand_cd"].to_numpy(dtype=object),
-                "q": q,
-                "restricted": pdf["restricted"].to_numpy(dtype=bool),
-            }
-        )
-    return out
+        pdf = brands.where(F.pmod(F.xxhash64("brand_cd"), F.lit(blocks)) == b).toPandas().sort_values("brand_cd", kind="stable")
+        yield {
+            "brands": pdf["brand_cd"].to_numpy(dtype=object),
+            "q": np.array(pdf["q"].tolist(), dtype=np.float64).reshape(len(pdf), model.n_factors),
+            "restricted": pdf["restricted"].to_numpy(dtype=bool),
+        }
 
 
 def _score_chunk(pdf: pd.DataFrame, block: dict, n_factors: int):
@@ -147,120 +144,73 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
                 kk = min(k, m)
                 top = order[:, :kk]
                 top_scores = np.take_along_axis(rounded, top, axis=1)
-                unexposed = pdf["unexposed"].to_numpy(dtype=bool)
-                if mode == "ties":
-                    if m <= k:
-                        continue
-                    kth = np.take_along_axis(rounded, order[:, k - 1 : k], axis=1)[:, 0]
-                    nxt = np.take_along_axis(rounded, order[:, k : k + 1], axis=1)[:, 0]
-                    sel = kth == nxt
-                    if not sel.any():
-                        continue
-                    tied = (rounded[sel] == kth[sel][:, None]).sum(axis=1)
-                    inside = (top_scores[sel] == kth[sel][:, None]).sum(axis=1)
-                    yield pd.DataFrame(
-                        {"userid": users[sel], "cut_score": kth[sel], "tied": tied, "inside": inside}
-                    )
+                if mode == "best scores":
+                    # All scores down to the (k + 1)-th best, with how often each occurs.
+                    last = np.take_along_axis(rounded, order[:, min(k, m - 1)][:, None], axis=1)
+                    row, col = np.nonzero(rounded >= last)
+                    best = pd.DataFrame({"userid": users[row], "score": rounded[row, col]})
+                    yield best.groupby(["userid", "score"], as_index=False).size().rename(columns={"size": "n"})
                     continue
+                unexposed = pdf["unexposed"].to_numpy(dtype=bool)
                 top_obs = np.take_along_axis(observed, top, axis=1)
                 top_restricted = restricted[top]
-                if mode == "ranked":
-                    yield pd.DataFrame(
-                        {
-                            "userid": np.repeat(users, kk),
-                            "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(pdf)),
-                            "brand_cd": brands[top].ravel(),
-                            "score": top_scores.ravel(),
-                            "observed": top_obs.ravel(),
-                            "restricted": top_restricted.ravel(),
-                            "unexposed": np.repeat(unexposed, kk),
-                        }
-                    )
-                    continue
-                keep = ~(top_restricted & unexposed[:, None])
-                top_brands = brands[top]
                 yield pd.DataFrame(
                     {
-                        "userid": users,
-                        "brands": [list(top_brands[i][keep[i]]) for i in range(len(pdf))],
-                        "scores": [list(top_scores[i][keep[i]]) for i in range(len(pdf))],
+                        "userid": np.repeat(users, kk),
+                        "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(pdf)),
+                        "brand_cd": brands[top].ravel(),
+                        "score": top_scores.ravel(),
+                        "observed": top_obs.ravel(),
+                        "restricted": top_restricted.ravel(),
+                        "unexposed": np.repeat(unexposed, kk),
                     }
                 )
 
     return run
 
 
-def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode: str, k: int, max_rows: int):
-    spark = devices.sparkSession
-    blocks = _brand_blocks(model, restricted, max_rows)
-    schema = {"grid": GRID_SCHEMA, "ranked": RANKED_SCHEMA, "lists": LISTS_SCHEMA, "ties": TIES_SCHEMA}
-    results = []
-    for block in blocks:
-        bc = spark.sparkContext.broadcast(block)
-        results.append(devices.mapInPandas(_make_scorer(bc, model.n_factors, mode, k), schema[mode]))
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out, len(blocks)
+def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode: str, k: int, max_rows: int) -> DataFrame:
+    """What `mode` asks for, from every block of brands."""
+    schema = {"grid": GRID_SCHEMA, "ranked": RANKED_SCHEMA, "best scores": BEST_SCORES_SCHEMA}[mode]
+    out = None
+    for block in _brand_blocks(model, restricted, max_rows):
+        shared = devices.sparkSession.sparkContext.broadcast(block)
+        scored = devices.mapInPandas(_make_scorer(shared, model.n_factors, mode, k), schema)
+        out = scored if out is None else out.unionByName(scored)
+    return out
 
 
 def score_grid(devices: DataFrame, model: FactorModel, restricted: DataFrame, max_rows: int) -> DataFrame:
     """Every device x brand cell: est (clipped prediction), score and observed."""
-    out, _ = _apply(devices, model, restricted, "grid", 0, max_rows)
-    return out
+    return _apply(devices, model, restricted, "grid", 0, max_rows)
 
 
 def rank_brands(
     devices: DataFrame, model: FactorModel, restricted: DataFrame, k: int, max_rows: int
 ) -> DataFrame:
     """The k best rounded scores per device, before suppression, with flags."""
-    out, blocks = _apply(devices, model, restricted, "ranked", k, max_rows)
-    if blocks == 1:
-        return out
     order = Window.partitionBy("userid").orderBy(F.desc("score"), F.asc("brand_cd"))
-    return (
-        out.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-    )
+    best = _apply(devices, model, restricted, "ranked", k, max_rows)
+    return best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
 def ranked_lists(
     devices: DataFrame, model: FactorModel, restricted: DataFrame, k: int, max_rows: int
 ) -> DataFrame:
     """userid, brands, scores: each device's final list after suppression."""
-    out, blocks = _apply(devices, model, restricted, "lists", k, max_rows)
-    if blocks == 1:
-        return out
-    from brand_affinity.operators.ranking import collect_ranked_lists
-
     return collect_ranked_lists(rank_brands(devices, model, restricted, k, max_rows))
 
 
 def cut_ties(
     devices: DataFrame, model: FactorModel, restricted: DataFrame, k: int, max_rows: int
 ) -> DataFrame:
-    """Devices whose k-th and (k+1)-th best rounded scores are equal."""
-    out, blocks = _apply(devices, model, restricted, "ties", k, max_rows)
-    if blocks == 1:
-        return out
-    rounded = score_grid(devices, model, restricted, max_rows).withColumn(
-        "score", F.rint(F.col("score") * 1000.0) / 1000.0
-    )
-    order = Window.partitionBy("userid").orderBy(F.desc("score"), F.asc("brand_cd"))
-    ranked = rounded.withColumn("rank", F.row_number().over(order))
-    cut = (
-        ranked.where(F.col("rank").isin(k, k + 1))
-        .groupBy("userid")
-        .agg(F.min("score").alias("lo"), F.max("score").alias("hi"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") == 2) & (F.col("lo") == F.col("hi")))
-        .select("userid", F.col("lo").alias("cut_score"))
-    )
-    return (
-        ranked.join(cut, "userid")
-        .where(F.col("score") == F.col("cut_score"))
-        .groupBy("userid", "cut_score")
-        .agg(
-            F.count(F.lit(1)).alias("tied"),
-            F.sum(F.when(F.col("rank") <= k, 1).otherwise(0)).cast("long").alias("inside"),
-        )
-    )
+    """Devices whose k-th and (k+1)-th best rounded scores are equal.
+
+    The k-th best score of all brands is no lower than any block's (k+1)-th
+    best, so the blocks' best scores hold every brand that shares it.
+    """
+    scores = _apply(devices, model, restricted, "best scores", k, max_rows).groupBy("userid", "score").agg(F.sum("n").alias("n"))
+    above = Window.partitionBy("userid").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = scores.withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0)))
+    cut = placed.where((F.col("above") < k) & (F.col("above") + F.col("n") > k))
+    return cut.select("userid", F.col("score").alias("cut_score"), F.col("n").alias("tied"), (k - F.col("above")).alias("inside"))

@@ -1,775 +1,12 @@
 -- DuckDB SQL over the five source tables, with the default job settings:
 -- window 20260901..20261231 (target 2026-12-31, 121 days), brand threshold 20,
 -- device threshold 5, the seven toddler categories, k = 10.
-WITH views_w AS (
-  SELECT dt, pcid, CAST(itemid AS VARCHAR) AS itemid,
-         CASE WHEN isnan(staytime) THEN NULL ELSE staytime END AS staytime, view_ts
-  FROM user_item_view WHERE dt BETWEEN '20260901' AND '20261231'
-),
-member_links AS (
-  SELECT m.pcid, CAST(v.cust_no AS VARCHAR) AS account
-  FROM user_pcid_map m JOIN vip_user_info v ON CAST(m.userid AS VARCHAR) = CAST(v.cust_no AS VARCHAR)
-  WHERE v.ec_cust_grd_cd IS NOT NULL
-),
-brand_pairs AS (
-  SELECT DISTINCT CAST(prd_id AS VARCHAR) AS prd_cd, CAST(brd_id AS VARCHAR) AS brand_cd
-  FROM product WHERE deal_flag = 'N'
-),
-events AS (
-  SELECT a.dt, a.pcid AS userid, c.brand_cd, a.staytime, a.view_ts
-  FROM views_w a JOIN member_links b ON a.pcid = b.pcid JOIN brand_pairs c ON a.itemid = c.prd_cd
-),
-r0 AS MATERIALIZED (SELECT dt, userid, brand_cd, staytime FROM events),
-u1 AS MATERIALIZED (
-  SELECT * FROM r0 WHERE userid IN (SELECT userid FROM r0 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r1 AS MATERIALIZED (
-  SELECT * FROM u1 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u1 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u2 AS MATERIALIZED (
-  SELECT * FROM r1 WHERE userid IN (SELECT userid FROM r1 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r2 AS MATERIALIZED (
-  SELECT * FROM u2 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u2 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u3 AS MATERIALIZED (
-  SELECT * FROM r2 WHERE userid IN (SELECT userid FROM r2 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r3 AS MATERIALIZED (
-  SELECT * FROM u3 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u3 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u4 AS MATERIALIZED (
-  SELECT * FROM r3 WHERE userid IN (SELECT userid FROM r3 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r4 AS MATERIALIZED (
-  SELECT * FROM u4 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u4 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u5 AS MATERIALIZED (
-  SELECT * FROM r4 WHERE userid IN (SELECT userid FROM r4 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r5 AS MATERIALIZED (
-  SELECT * FROM u5 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u5 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u6 AS MATERIALIZED (
-  SELECT * FROM r5 WHERE userid IN (SELECT userid FROM r5 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r6 AS MATERIALIZED (
-  SELECT * FROM u6 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u6 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u7 AS MATERIALIZED (
-  SELECT * FROM r6 WHERE userid IN (SELECT userid FROM r6 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r7 AS MATERIALIZED (
-  SELECT * FROM u7 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u7 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u8 AS MATERIALIZED (
-  SELECT * FROM r7 WHERE userid IN (SELECT userid FROM r7 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r8 AS MATERIALIZED (
-  SELECT * FROM u8 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u8 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u9 AS MATERIALIZED (
-  SELECT * FROM r8 WHERE userid IN (SELECT userid FROM r8 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r9 AS MATERIALIZED (
-  SELECT * FROM u9 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u9 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-u10 AS MATERIALIZED (
-  SELECT * FROM r9 WHERE userid IN (SELECT userid FROM r9 GROUP BY userid HAVING count(brand_cd) >= 5)
-),
-r10 AS MATERIALIZED (
-  SELECT * FROM u10 WHERE brand_cd IS NULL
-     OR brand_cd IN (SELECT brand_cd FROM u10 WHERE brand_cd IS NOT NULL GROUP BY brand_cd HAVING count(*) >= 20)
-),
-tot AS (SELECT userid, coalesce(sum(staytime), 0.0) AS tot FROM r10 GROUP BY userid),
-stay AS (SELECT userid, brand_cd, coalesce(sum(staytime), 0.0) AS stay FROM r10 WHERE brand_cd IS NOT NULL GROUP BY userid, brand_cd),
-shares AS (
-  SELECT s.userid, s.brand_cd,
-         CASE WHEN s.stay = 0 THEN 0.0 WHEN t.tot = 0 THEN NULL ELSE s.stay / t.tot END AS staytime_ratio
-  FROM stay s JOIN tot t USING (userid)
-),
-ratings AS MATERIALIZED (SELECT userid, brand_cd, staytime_ratio FROM shares WHERE staytime_ratio > 0),
-fs AS (SELECT CAST(range AS INTEGER) AS f FROM range(20)),
-p0 AS MATERIALIZED (
-  SELECT u.userid AS id, fs.f,
-         (CAST(('0x' || substr(md5('42|u|' || u.userid || '|' || CAST(fs.f AS VARCHAR)), 1, 8)) AS UBIGINT) + 0.5) / 4294967296.0 AS v
-  FROM (SELECT DISTINCT userid FROM ratings) u CROSS JOIN fs
-),
-q0 AS MATERIALIZED (
-  SELECT b.brand_cd AS id, fs.f,
-         (CAST(('0x' || substr(md5('42|b|' || b.brand_cd || '|' || CAST(fs.f AS VARCHAR)), 1, 8)) AS UBIGINT) + 0.5) / 4294967296.0 AS v
-  FROM (SELECT DISTINCT brand_cd FROM ratings) b CROSS JOIN fs
-),
-nu AS (SELECT userid, count(*) AS n FROM ratings GROUP BY userid),
-nb AS (SELECT brand_cd, count(*) AS n FROM ratings GROUP BY brand_cd),
-est0 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p0 p ON p.id = r.userid JOIN q0 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p1 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p0 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est0 x JOIN q0 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q1 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q0 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est0 x JOIN p0 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est1 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p1 p ON p.id = r.userid JOIN q1 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p2 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p1 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est1 x JOIN q1 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q2 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q1 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est1 x JOIN p1 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est2 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p2 p ON p.id = r.userid JOIN q2 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p3 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p2 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est2 x JOIN q2 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q3 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q2 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est2 x JOIN p2 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est3 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p3 p ON p.id = r.userid JOIN q3 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p4 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p3 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est3 x JOIN q3 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q4 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q3 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est3 x JOIN p3 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est4 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p4 p ON p.id = r.userid JOIN q4 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p5 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p4 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est4 x JOIN q4 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q5 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q4 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est4 x JOIN p4 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est5 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p5 p ON p.id = r.userid JOIN q5 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p6 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p5 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est5 x JOIN q5 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q6 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q5 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est5 x JOIN p5 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est6 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p6 p ON p.id = r.userid JOIN q6 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p7 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p6 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est6 x JOIN q6 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q7 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q6 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est6 x JOIN p6 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est7 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p7 p ON p.id = r.userid JOIN q7 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p8 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p7 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est7 x JOIN q7 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q8 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q7 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est7 x JOIN p7 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est8 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p8 p ON p.id = r.userid JOIN q8 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p9 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p8 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est8 x JOIN q8 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q9 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q8 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est8 x JOIN p8 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est9 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p9 p ON p.id = r.userid JOIN q9 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p10 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p9 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est9 x JOIN q9 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q10 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q9 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est9 x JOIN p9 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est10 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p10 p ON p.id = r.userid JOIN q10 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p11 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p10 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est10 x JOIN q10 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q11 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q10 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est10 x JOIN p10 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est11 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p11 p ON p.id = r.userid JOIN q11 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p12 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p11 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est11 x JOIN q11 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q12 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q11 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est11 x JOIN p11 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est12 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p12 p ON p.id = r.userid JOIN q12 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p13 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p12 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est12 x JOIN q12 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q13 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q12 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est12 x JOIN p12 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est13 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p13 p ON p.id = r.userid JOIN q13 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p14 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p13 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est13 x JOIN q13 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q14 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q13 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est13 x JOIN p13 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est14 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p14 p ON p.id = r.userid JOIN q14 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p15 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p14 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est14 x JOIN q14 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q15 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q14 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est14 x JOIN p14 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est15 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p15 p ON p.id = r.userid JOIN q15 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p16 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p15 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est15 x JOIN q15 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q16 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q15 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est15 x JOIN p15 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est16 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p16 p ON p.id = r.userid JOIN q16 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p17 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p16 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est16 x JOIN q16 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q17 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q16 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est16 x JOIN p16 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est17 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p17 p ON p.id = r.userid JOIN q17 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p18 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p17 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est17 x JOIN q17 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q18 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q17 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est17 x JOIN p17 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est18 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p18 p ON p.id = r.userid JOIN q18 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p19 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p18 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est18 x JOIN q18 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q19 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q18 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est18 x JOIN p18 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est19 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p19 p ON p.id = r.userid JOIN q19 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p20 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p19 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est19 x JOIN q19 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q20 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q19 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est19 x JOIN p19 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est20 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p20 p ON p.id = r.userid JOIN q20 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p21 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p20 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est20 x JOIN q20 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q21 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q20 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est20 x JOIN p20 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est21 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p21 p ON p.id = r.userid JOIN q21 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p22 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p21 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est21 x JOIN q21 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q22 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q21 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est21 x JOIN p21 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est22 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p22 p ON p.id = r.userid JOIN q22 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p23 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p22 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est22 x JOIN q22 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q23 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q22 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est22 x JOIN p22 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est23 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p23 p ON p.id = r.userid JOIN q23 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p24 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p23 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est23 x JOIN q23 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q24 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q23 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est23 x JOIN p23 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est24 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p24 p ON p.id = r.userid JOIN q24 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p25 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p24 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est24 x JOIN q24 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q25 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q24 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est24 x JOIN p24 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est25 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p25 p ON p.id = r.userid JOIN q25 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p26 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p25 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est25 x JOIN q25 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q26 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q25 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est25 x JOIN p25 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est26 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p26 p ON p.id = r.userid JOIN q26 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p27 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p26 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est26 x JOIN q26 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q27 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q26 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est26 x JOIN p26 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est27 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p27 p ON p.id = r.userid JOIN q27 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p28 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p27 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est27 x JOIN q27 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q28 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q27 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est27 x JOIN p27 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est28 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p28 p ON p.id = r.userid JOIN q28 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p29 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p28 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est28 x JOIN q28 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q29 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q28 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est28 x JOIN p28 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-est29 AS MATERIALIZED (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio AS r, sum(p.v * q.v) AS est
-  FROM ratings r JOIN p29 p ON p.id = r.userid JOIN q29 q ON q.id = r.brand_cd AND q.f = p.f
-  GROUP BY r.userid, r.brand_cd, r.staytime_ratio
-),
-p30 AS MATERIALIZED (
-  SELECT p.id, p.f, CASE WHEN a.den + 0.06 * nu.n * p.v = 0 THEN 0.0
-                         ELSE p.v * a.num / (a.den + 0.06 * nu.n * p.v) END AS v
-  FROM p29 p
-  JOIN (SELECT x.userid, q.f, sum(q.v * x.r) AS num, sum(q.v * x.est) AS den
-        FROM est29 x JOIN q29 q ON q.id = x.brand_cd GROUP BY x.userid, q.f) a ON a.userid = p.id AND a.f = p.f
-  JOIN nu ON nu.userid = p.id
-),
-q30 AS MATERIALIZED (
-  SELECT q.id, q.f, CASE WHEN a.den + 0.06 * nb.n * q.v = 0 THEN 0.0
-                         ELSE q.v * a.num / (a.den + 0.06 * nb.n * q.v) END AS v
-  FROM q29 q
-  JOIN (SELECT x.brand_cd, p.f, sum(p.v * x.r) AS num, sum(p.v * x.est) AS den
-        FROM est29 x JOIN p29 p ON p.id = x.userid GROUP BY x.brand_cd, p.f) a ON a.brand_cd = q.id AND a.f = q.f
-  JOIN nb ON nb.brand_cd = q.id
-),
-restricted AS (
-  SELECT DISTINCT CAST(brd_id AS VARCHAR) AS brd_id FROM dealteminfo
-  WHERE cate1 IN ('5230118', '5230124', '5230131', '5230147', '5230152', '5230166', '5230173')
-    AND brd_id IS NOT NULL
-),
-flagged AS (
-  SELECT r.userid, r.brand_cd, r.staytime_ratio, (x.brd_id IS NOT NULL) AS restricted
-  FROM ratings r LEFT JOIN restricted x ON r.brand_cd = x.brd_id
-),
-unexposed AS (SELECT userid FROM flagged GROUP BY userid HAVING NOT bool_or(restricted)),
-pred AS MATERIALIZED (
-  SELECT p.id AS userid, q.id AS brand_cd, greatest(least(sum(p.v * q.v), 1.0), 0.0) AS est
-  FROM p30 p JOIN q30 q ON p.f = q.f GROUP BY p.id, q.id
-),
-blend AS (
-  SELECT x.userid, x.brand_cd, coalesce(r.staytime_ratio, x.est) AS score, (r.userid IS NOT NULL) AS observed
-  FROM pred x LEFT JOIN ratings r ON r.userid = x.userid AND r.brand_cd = x.brand_cd
-),
-rounded AS (SELECT userid, brand_cd, round_even(score * 1000, 0) / 1000 AS score, observed FROM blend),
-ranked AS MATERIALIZED (
-  SELECT userid, CAST(row_number() OVER (PARTITION BY userid ORDER BY score DESC, brand_cd) AS INTEGER) AS rank,
-         brand_cd, score, observed FROM rounded
-),
-top AS (SELECT * FROM ranked WHERE rank <= 10),
-flags AS (
-  SELECT t.*, (t.brand_cd IN (SELECT brd_id FROM restricted)) AS is_restricted,
-         (t.userid IN (SELECT userid FROM unexposed)) AS is_unexposed
-  FROM top t
-),
-kept AS (SELECT userid, rank, brand_cd, score, observed FROM flags WHERE NOT (is_restricted AND is_unexposed)),
-users AS (SELECT DISTINCT userid FROM ratings)
+WITH {events},
+{core},
+{shares},
+{start_factors},
+{epoch},
+{exposure},
+{scores},
+{top_lists}
 SELECT userid, brand_cd, score, observed FROM blend

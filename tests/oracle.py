@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import datetime
-from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "brand_affinity" / "plans" / "sql"
+from brand_affinity.plans import reference_sql as library_sql
+
 TABLES = ["user_item_view", "user_pcid_map", "vip_user_info", "product", "dealteminfo"]
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return library_sql.statements()[name]
 
 
 def run_duckdb(sql: str, source_dir: str) -> pd.DataFrame:
