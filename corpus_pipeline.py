@@ -16,6 +16,7 @@ from brand_affinity.llm.tables import Tables
 
 #: Documents whose language is less certain are dropped.
 LEAST_LANGUAGE_SCORE = 0.5
+TEXT_KEY = "secret_scan_text_key"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +43,13 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps all documents and blots out their secrets."""
-    secrets = secret_scan.scan(docs).where("is_secret")
-    return secret_scan.redact(docs, secrets).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Keeps all documents and blots out their secrets.
+
+    Findings belong to a text, not to an id, so documents without one lose their secrets too.
+    """
+    keyed = docs.withColumn(TEXT_KEY, F.xxhash64("text"))
+    secrets = secret_scan.scan(keyed, id_col=TEXT_KEY).where("is_secret")
+    return secret_scan.redact(keyed, secrets, id_col=TEXT_KEY).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
