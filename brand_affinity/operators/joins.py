@@ -4,9 +4,12 @@ The views are the largest input, and a few keys (one shared device, a handful
 of popular products) can hold a large share of them. `dimension_join` picks
 the plan by measured size:
 
-* a dimension of at most `max_broadcast_rows` rows is broadcast, so the fact
-  side is never shuffled and hot keys cost nothing extra;
-* a larger dimension is joined by key with a shuffle, except for the fact
+* a dimension of at most `max_broadcast_rows` rows and `MAX_BROADCAST_BYTES`
+  is broadcast, so the fact side is never shuffled and hot keys cost nothing
+  extra;
+* for a larger dimension the fact rows are first written to shared storage, so
+  that the steps below don't compute them again. They are then joined by key
+  with a shuffle, except for the fact
   side's hot keys (keys with more than `hot_key_rows` rows). Their fact rows
   stay where they are and meet a broadcast of just their dimension rows,
   which is small because the dimension has one row per key and the number of
@@ -20,14 +23,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brand_affinity.session import RunTables
+
+#: Of the rows as JSON text, which is about their size in memory.
+MAX_BROADCAST_BYTES = 256_000_000
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """`df` with a broadcast hint when its row count is at most `max_rows`."""
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    """`df` with a broadcast hint when it has at most `max_rows` rows and `MAX_BROADCAST_BYTES`."""
+    if max_rows <= 0:
+        return df, False
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    small = rows <= max_rows and size <= MAX_BROADCAST_BYTES
+    return F.broadcast(df) if small else df, small
 
 
 def dimension_join(
@@ -47,6 +57,7 @@ def dimension_join(
     small, is_small = checked_broadcast(dim, max_broadcast_rows)
     if is_small:
         return fact.join(small, key, how)
+    fact, _ = RunTables(fact.sparkSession, "join").plain(fact)
     hot = fact.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_key_rows)
     hot_keys, hot_small = checked_broadcast(hot.select(key), max_broadcast_rows)
     if not hot_small:

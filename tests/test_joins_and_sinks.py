@@ -56,3 +56,17 @@ def test_job_refuses_an_empty_window_and_keeps_the_table(spark, sf0001, tmp_path
     with pytest.raises(EmptyInputError):
         jobs.brand_preference(spark, sf0001, empty_window, table="guarded_output", location_root=root)
     assert [r.userid for r in spark.table("guarded_output").collect()] == ["u0"]
+
+
+def test_large_dimensions_give_the_same_edges_from_one_scan_of_the_views(spark, sf0001):
+    from dataclasses import replace
+
+    from brand_affinity.config import JobParams
+    from brand_affinity.operators.extract import member_brand_edges
+    from brand_affinity.sources import read_parquet_tables
+
+    tables, params = read_parquet_tables(spark, sf0001), JobParams.default()
+    rows = lambda df: sorted((r.userid, str(r.brand_cd), r.events, round(r.dwell or 0, 6)) for r in df.collect())
+    large = member_brand_edges(tables, replace(params, max_broadcast_rows=1))
+    assert not any("user_item_view" in path for path in large.inputFiles())  # read once, when the rows were stored
+    assert rows(large) == rows(member_brand_edges(tables, params))

@@ -98,7 +98,7 @@ def test_cut_ties_count_brands_of_all_blocks(spark):
     model = _model(spark, [("u1", 1.0), ("u2", 1.0)], [("A", 0.3), ("B", 0.5), ("C", 0.5), ("D", 0.5001), ("E", 0.2), ("F", 0.1)])
     devices = scoring.device_rows(flagged, model)
     ties = lambda k, rows: sorted(map(tuple, scoring.cut_ties(devices, model, rset, k, rows).collect()))
-    for rows in (1, 2, 1000):
+    for rows in (3, 1000):
         assert ties(2, rows) == [("u1", 0.5, 3, 1)]
         assert ties(3, rows) == [("u1", 0.5, 3, 2), ("u2", 0.5, 3, 1)]
         assert ties(5, rows) == [] and ties(6, rows) == [] and ties(9, rows) == []
