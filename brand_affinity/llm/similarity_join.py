@@ -37,6 +37,8 @@ RECALL = 0.99
 DEPTH = 3
 SMALL = 256
 SKETCH = 64
+#: So many of the largest groups, at most, are looked up without moving their rows.
+HOT_GROUPS = 1000
 #: About as many shingles are counted at a time.
 RANGE_ELEMENTS = 500_000
 #: Ids that may be broadcast: 16 MB.
@@ -113,14 +115,25 @@ def shingle_sets(text, size: int):
     return sets(text)
 
 
+def _with_sizes(rows: DataFrame, tables: Tables) -> DataFrame:
+    """`rows` with `n`, the size of their group, where it has company.
+
+    Fewer than HOT_GROUPS groups can hold more than that fraction of all rows. Their sizes are broadcast.
+    """
+    sizes = tables.save(rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
+    most = rows.count() // HOT_GROUPS
+    hot = sizes.where(F.col("n") > most)
+    others = rows.join(F.broadcast(hot.select("path")), "path", "left_anti").join(sizes.where(F.col("n") <= most), "path")
+    return rows.join(F.broadcast(hot), "path").unionByName(others)
+
+
 def _split(nodes: DataFrame, tables: Tables, runs: int, depth: int, small: int) -> DataFrame:
     """(node, run, path, n): the last group of each node in each run, where it has company."""
     rows = nodes.select("node", F.posexplode(F.array(*[F.slice("chosen", r * depth + 1, depth) for r in range(runs)])).alias("run", "chosen"))
     rows = rows.withColumn("path", F.xxhash64("run", F.get("chosen", F.lit(0))))
     groups = []
     for d in range(depth):
-        sizes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        rows = tables.save(rows.join(sizes, "path"))
+        rows = tables.save(_with_sizes(rows, tables))
         done = F.lit(d == depth - 1) | (F.col("n") <= small)
         groups.append(rows.where(done).select("node", "run", "path", "n"))
         if d < depth - 1:
