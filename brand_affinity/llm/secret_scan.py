@@ -1,12 +1,15 @@
 """Secret scans: a random forest tells leaked credentials from harmless strings that look like them.
 
-Every run of at least `SHORTEST` letters, digits and joining signs with a digit in
-it is a finding. The forest sees its length, how often its characters change kind,
-how much of it dictionary words cover, the path of its document, and the words
-before it. It is trained on labelled findings: those that `known_kind` can label
-by a format of an issuer, or by the plain shape of a number, an address or a date.
-None of the features is that format itself, so the forest carries over to secrets
-and look-alikes whose format nobody listed.
+Findings have at least `SHORTEST` characters and are of three sorts: runs of ASCII
+letters, digits and joining signs that are more than plain words; keys in an
+issuer's format, also inside such a run; and whatever is given to a credential's
+name, with any characters in it. The forest sees a finding's length, how often its
+characters change kind, how much of it dictionary words cover, the path of its
+document, and the words before it. It is trained on labelled findings: those that
+`known_kind` can label by a format of an issuer, by the credential they are given
+to, or by the plain shape of a number, an address or a date. None of the features
+is that format itself, so the forest carries over to secrets and look-alikes whose
+format nobody listed. Findings that are known to be secrets have score 1.
 
 All steps are column functions and MLlib. At most about `max_labelled` findings of
 each label are used for training; every document is scanned whole. Null and empty
@@ -36,25 +39,54 @@ DICTIONARY = (
     "target task template test text thread time title total type update user value version video view volume week work year"
 ).split()
 CREDENTIAL = "(?i)^(?:.*[_.-])?(?:pass(?:wd|word|phrase)?|pwd|secret|token|api_?key|key|auth|bearer|credentials?|access|private)$"
-#: Formats that issuers document for their keys, and values given to a credential's name.
-ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})$"
+#: Formats that issuers document for their keys.
+ISSUED = r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})"
+ISSUED_INSIDE = rf"(?<![A-Za-z0-9]){ISSUED}(?![A-Za-z0-9])"
+#: Runs of key characters, runs of other letters, and the signs that give a value to a name.
+WORDS = r"[A-Za-z0-9+/_.~-]+|[:=：＝]+|[^\s\p{P}\p{S}A-Za-z0-9]+"
+#: Has a digit, a capital after a small letter, or more letters in a row than words have.
+NO_PLAIN_WORD = r"[0-9]|[a-z][A-Z]|[A-Z]{16}|[A-Za-z]{25}"
+_NAME = r"(?i:(passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|credentials?|(?<![a-z])(?:pass|key|auth|bearer|access|private))(?:[_.-][a-z0-9_.-]{0,30}|[0-9]{1,3})?)"
+_CJK = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\u3000-\u303F\uFF00-\uFFEF"
+#: Name, what joins it to the value, and the value: in quotes, or up to a space or CJK text. Without a joining sign or verb, plain words are no values.
+GIVEN = (
+    _NAME + r"[\"'`”’\]]?(\s{0,9}(?:[:=：＝]{1,3}>?\s{0,9}|\s(?:is|was)\s{1,9})|\s{1,9}(?=[A-Za-z-]{0,99}[^\sA-Za-z,;.:!?)-]))"
+    + rf"(\"[^\"\r\n]+\"|'[^'\r\n]+'|`[^`\r\n]+`|“[^”\r\n]+”|‘[^’\r\n]+’|[^\s{_CJK}]+|\S+)"
+)
+#: Values that only name where the secret is, or stand for one.
+REFERENCE = r"(?i)^(?:[$<%{].*|[a-z_][a-z0-9_.]*[(\[].*|[a-z_]+\.[a-z_.]+|.*(?:example|changeme|placeholder|xxxx|1234567).*)$"
 PLAIN = r"^(?:[\d.,/_-]+|(?i:[a-z]+\d{1,4}|\d{1,4}[a-z]+|v?\d+(?:\.\d+)+[a-z]?\d*|.*(?:example|changeme|placeholder|xxxx|1234567).*))$"
 FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "path_is_test", "path_is_config", "credential_before", "word_before"]
 
 
 def findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """(doc id, path, finding, before_1, before_2): every candidate with the two words before it."""
+    """(doc id, path, finding, before_1, before_2, given): every candidate with the two words before it, and whether a sign gives it to the first."""
     text = F.col(text_col)
-    words = F.filter(F.split(text, r"[\s\"'`,;:=()<>\[\]{}|!?&*#%$@\\]+"), lambda w: w != "")
-    rows = documents.where(text.rlike("[0-9]")).select(F.col(id_col), F.col(path_col).cast("string").alias("path"), words.alias("words"))
-    trimmed = lambda w: F.regexp_replace(w, r"^[./+~-]+|[./+~-]+$", "")
-    candidate = rf"^(?=.*[0-9])[A-Za-z0-9+/_.~-]{{{SHORTEST},}}$"
-    before = lambda words, i, n: F.coalesce(F.get(words, i - n), F.lit(""))
-    found = F.filter(
-        F.transform("words", lambda w, i: F.when(w.rlike(candidate), F.struct(trimmed(w).alias("finding"), before(F.col("words"), i, 1).alias("before_1"), before(F.col("words"), i, 2).alias("before_2")))),
-        lambda f: f.isNotNull() & (F.length(f["finding"]) >= SHORTEST),
+    rows = documents.where(F.length(text) >= SHORTEST).select(
+        F.col(id_col),
+        F.col(path_col).cast("string").alias("path"),
+        F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)).alias("words"),
+        F.regexp_extract_all(text, F.lit(GIVEN), F.lit(0)).alias("values"),
     )
-    return rows.select(id_col, "path", F.inline(found))
+    trimmed = lambda w: F.regexp_replace(w, r"^[./+~-]+|[./+~-]+$", "")
+    is_run = lambda w: w.rlike(rf"^[A-Za-z0-9+/_.~-]{{{SHORTEST},}}$") & w.rlike(NO_PLAIN_WORD)
+    word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    found = lambda f, one, two, given: F.struct(f.alias("finding"), one.alias("before_1"), two.alias("before_2"), given.alias("given"))
+
+    def in_run(w: Column, i: Column) -> Column:
+        sign = word(i - 1).rlike("^[:=：＝]")
+        one, two = F.when(sign, word(i - 2)).otherwise(word(i - 1)), F.when(sign, word(i - 3)).otherwise(word(i - 2))
+        parts = F.array_distinct(F.concat(F.array(trimmed(w)), F.regexp_extract_all(w, F.lit(ISSUED_INSIDE), F.lit(0))))
+        return F.when(is_run(w), F.transform(parts, lambda f: found(f, one, two, sign)))
+
+    def value(v: Column) -> Column:
+        part = lambda k: F.regexp_extract(v, GIVEN, k)
+        bare = F.regexp_replace(part(3), r"^[\"'`“‘]+|[\"'`”’,;.)\]}>]+$", "")
+        return found(bare, part(1), F.lit(""), F.trim(part(2)) != "")
+
+    runs = F.flatten(F.filter(F.transform("words", in_run), lambda f: f.isNotNull()))
+    values = F.filter(F.transform("values", value), lambda f: ~is_run(f["finding"]))  # the others are among the runs
+    return rows.select(id_col, "path", F.inline(F.filter(F.concat(runs, values), lambda f: F.length(f["finding"]) >= SHORTEST)))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -78,10 +110,12 @@ def with_features(found: DataFrame) -> DataFrame:
 
 
 def known_kind() -> Column:
-    """1.0 for a finding in an issuer's format or a long mixed value of a credential, 0.0 for plain numbers and the like, else null."""
+    """1.0 for a finding in an issuer's format or a mixed value of a credential, 0.0 for plain numbers, references and the like, else null."""
     f = F.col("finding")
-    given = F.col("before_1").rlike(CREDENTIAL) & (F.length(f) >= 12) & f.rlike("[A-Za-z]") & f.rlike("[0-9]")
-    return F.when(f.rlike(PLAIN), 0.0).when(f.rlike(ISSUED) | given, 1.0)
+    after_name = F.col("before_1").rlike(CREDENTIAL) & f.rlike("[A-Za-z]")
+    long_mixed = after_name & (F.length(f) >= 12) & f.rlike("[0-9]")
+    given = after_name & F.col("given") & f.rlike("[^A-Za-z]")
+    return F.when(f.rlike(f"^{ISSUED}$"), 1.0).when(f.rlike(REFERENCE), 0.0).when(given, 1.0).when(f.rlike(PLAIN), 0.0).when(long_mixed, 1.0)
 
 
 def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED):
@@ -107,7 +141,8 @@ def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     """One row per finding: doc id, path, finding, before_1, before_2, score, is_secret."""
     found = with_features(findings(documents, id_col, text_col, path_col)).withColumn("label", known_kind())
     found = Tables(documents.sparkSession, "findings").save(found)  # the texts are read once, however often the forest needs its rows
-    return score(found, train(found)).select(id_col, "path", "finding", "before_1", "before_2", "score", (F.col("score") > 0.5).alias("is_secret"))
+    scored = score(found, train(found)).withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(F.col("score")))
+    return scored.select(id_col, "path", "finding", "before_1", "before_2", "score", (F.col("score") > 0.5).alias("is_secret"))
 
 
 def redact(documents: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
