@@ -20,8 +20,13 @@ TEXT_KEY = "secret_scan_text_key"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a language that the model recognises; a missing language is filled in."""
+    """Keeps documents in a language that the model recognises; a missing language is filled in.
+
+    Without any labelled document there is nothing to recognise, and all that have letters stay.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict(docs, model, into="predicted_language")
     sure = F.col("predicted_language.score") >= LEAST_LANGUAGE_SCORE
     return found.where(sure).withColumn("lang", F.coalesce("lang", F.col("predicted_language.lang"))).select(docs.columns)

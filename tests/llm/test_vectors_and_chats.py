@@ -69,3 +69,10 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "start").collect()
     assert {r.doc_id for r in kept} == {*range(60), 105}
     assert sum(r.start == 0 for r in kept) == 61
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None), (2, "字", None), (3, "123 !!", None), (4, None, "en")], "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
