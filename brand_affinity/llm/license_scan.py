@@ -6,6 +6,9 @@ so each place where it can stand lies whole in one window. Such a window has a
 Jaccard similarity of at least `CONTAINMENT` / 4 to the wording, and the number of
 bands follows from that and the wanted probability of a collision. A collision
 only proposes a wording: a match holds at least `CONTAINMENT` of its shingles.
+Wordings of different licences can differ in one word. Where they match the same
+shingles, the one with the highest containment counts, then the longest. Matches of
+one licence that share shingles are one place.
 
 Null texts and texts of fewer than five words hold no licence.
 """
@@ -88,17 +91,31 @@ class Wordings:
 
     def matches(self, sets: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, int, int, float]]:
         """(text, licence, first word, number of words, containment), each place once."""
-        seen: dict[tuple[int, str, int], tuple[int, float]] = {}
+        found: dict[int, list[tuple[float, int, np.ndarray]]] = {}
         for start, end, k in self.proposals(sets, bounds):
-            common = np.isin(sets[start:end], self.sets[k])
-            share = len(np.unique(sets[start:end][common])) / len(self.sets[k])
+            at = start + np.flatnonzero(np.isin(sets[start:end], self.sets[k]))
+            share = len(np.unique(sets[at])) / len(self.sets[k])
             if share >= CONTAINMENT:
-                at = np.flatnonzero(common)
                 doc = int(np.searchsorted(bounds, start, "right")) - 1
-                key = (doc, self.names[k], start + int(at[0]) - int(bounds[doc]))
-                seen[key] = max(seen.get(key, (0, 0.0)), (int(at[-1] - at[0]) + SIZE, share))
-        for (doc, name, first), (length, share) in sorted(seen.items()):
-            yield doc, name, first, length, share
+                found.setdefault(doc, []).append((share, k, at))
+        for doc, places in sorted(found.items()):
+            places.sort(key=lambda p: (-p[0], -len(self.sets[p[1]]), p[1], p[2][0]))
+            taken: dict[int, int] = {}  # shingle: its match in `kept`
+            kept: list[tuple[str, int, int, float]] = []
+            for share, k, at in places:
+                name = self.names[k]
+                free = [i for i in at.tolist() if i not in taken or kept[taken[i]][0] == name]
+                if len(np.unique(sets[free])) < CONTAINMENT * len(self.sets[k]):
+                    continue  # another licence's wording fits this place better
+                same = next((taken[i] for i in free if i in taken), len(kept))
+                if same == len(kept):
+                    kept.append((name, free[0], free[-1], share))
+                else:
+                    _, first, last, best = kept[same]
+                    kept[same] = (name, min(first, free[0]), max(last, free[-1]), max(best, share))
+                taken.update((i, same) for i in free if i not in taken)
+            for name, first, last, share in sorted(kept):
+                yield doc, name, first - int(bounds[doc]), last - first + SIZE, share
 
 
 def find_licenses(documents: DataFrame, text_col: str = "text", wordings: Sequence[tuple[str, str]] = LICENSE_TEXTS, into: str = "licenses") -> DataFrame:
