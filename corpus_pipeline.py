@@ -17,6 +17,7 @@ from brand_affinity.llm.tables import Tables
 #: Documents whose language is less certain are dropped.
 LEAST_LANGUAGE_SCORE = 0.5
 TEXT_KEY = "secret_scan_text_key"
+ROW = "near_duplicates_row"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +34,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every class of near-duplicates; documents without an id stay."""
-    classes = similarity_join.near_duplicates(docs)
-    others = classes.where("doc_id <> class_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    again = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """Keeps the document with the smallest id of every class of near-duplicates.
+
+    Ids may be missing or repeated: a stored row number tells the documents apart.
+    """
+    rows = Tables(spark, "numbered").save(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col(ROW).alias("row"))
+    classes = similarity_join.near_duplicates(rows.withColumn(ROW, order), id_col=ROW)
+    others = classes.where(F.col(f"{ROW}.row") != F.col("class_id.row")).select(F.col(f"{ROW}.row").alias(ROW))
+    return rows.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,3 +76,14 @@ def test_unlabelled_documents_with_letters_stay(spark):
 
     docs = spark.createDataFrame([(1, "some words", None), (2, "字", None), (3, "123 !!", None), (4, None, "en")], "doc_id bigint, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_near_duplicates_are_dropped_by_text_not_by_id(spark):
+    import corpus_pipeline
+
+    rng = np.random.default_rng(4)
+    one, two, three, four = (" ".join(f"w{k}" for k in rng.integers(0, 10**6, 40)) for _ in range(4))
+    docs = spark.createDataFrame([(7, one), (7, two), (3, two), (None, three), (None, three), (None, four), (9, four), (9, four)], "doc_id bigint, text string")
+    kept = corpus_pipeline.one_of_each_class(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.text != three) == sorted([(one, 7), (two, 3), (four, 9)])
+    assert [r.doc_id for r in kept if r.text == three] == [None]
