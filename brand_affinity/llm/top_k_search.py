@@ -11,6 +11,8 @@ those are scored again exactly. Without that proof it goes on to the last segmen
 Queries and vectors meet in blocks: each pair of a query block and a shard is one
 bounded group. Vectors that are null, or hold a null or non-finite component, take
 no part. Shorter vectors count as filled up with zeros. Ties go to the smaller id.
+An id can have several rows. It is then one query and at most one match of each
+query, with the best score that any of its vectors reach.
 """
 
 from __future__ import annotations
@@ -57,7 +59,9 @@ class ImpactIndex:
 
     def search(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the (row, score) of all vectors that can be among its k best, in no order; `own` ids are left out."""
-        n, few = len(self.vectors), 4 * k + 64
+        n = len(self.vectors)
+        enough = (k + 1) * int(np.unique(ids, return_counts=True)[1].max(initial=1))  # rows that hold k ids besides the query's own
+        few = 4 * enough + 60
         out: list = [None] * len(queries)
         active, q = np.arange(len(queries)), queries.astype(np.float64)
         norm = np.sqrt((q * q).sum(axis=1))
@@ -66,8 +70,8 @@ class ImpactIndex:
             so_far += q[active] @ self.segments[level].T
             slack = norm[active, None] * self.left[level] * (1 + 1e-9) + 1e-6
             last = level == len(self.segments) - 1
-            if n > k + 1:
-                sure = np.partition(so_far - slack, n - k - 1, axis=1)[:, n - k - 1]  # one more than k: the query itself may be there
+            if n > enough:
+                sure = np.partition(so_far - slack, n - enough, axis=1)[:, n - enough]
                 possible = so_far + slack >= sure[:, None]
             else:
                 possible = np.ones(so_far.shape, bool)
@@ -84,12 +88,13 @@ class ImpactIndex:
     def _exact(self, query: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         rows = rows[ids[rows] != own]
         score = self.vectors[rows] @ query
-        best = np.lexsort((ids[rows], -score))[:k]
+        best = np.lexsort((ids[rows], -score))
+        best = best[np.sort(np.unique(ids[rows[best]], return_index=True)[1])[:k]]  # each id where it is first
         return rows[best], score[best]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 64) -> DataFrame:
-    """(query_id, rank from 1, id, score): the k best other rows for every row where `is_query` holds."""
+    """(query_id, rank from 1, id, score): the k best other ids for every id with a row where `is_query` holds."""
     spark = vectors.sparkSession
     whole = vectors.select(F.col(id_col).cast("bigint").alias("id"), quantised(F.col(vector_col), scale).alias("v"), is_query.alias("q")).where("v is not null and id is not null")
     n, n_queries, width = whole.agg(F.count("*"), F.count_if("q"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
@@ -115,5 +120,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
         return pa.table([np.concatenate(x) for x in zip(*found)], ["query_id", "id", "score"])
 
     found = queries.groupBy("block", "shard").cogroup(others.groupBy("block", "shard")).applyInArrow(search, "query_id bigint, id bigint, score bigint")
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

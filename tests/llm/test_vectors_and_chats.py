@@ -29,6 +29,20 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert top_k_search.top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_ids_are_one_query_and_one_match(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i % 150, rng.normal(size=8).tolist()) for i in range(400)]
+    rows += rows[:90] * 2
+    got: dict = {}
+    for r in top_k_search.top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 10 == 0, k=7).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    ids, whole = np.array([i for i, _ in rows]), np.floor(64 * np.array([v for _, v in rows])).astype(int)
+    for q in range(0, 150, 10):
+        score = (whole[ids == q] @ whole.T).max(axis=0)
+        best = sorted((-int(score[ids == i].max()), i) for i in range(150) if i != q)
+        assert got[q] == [(i, -s) for s, i in best[:7]]
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made-up turns, some with control strings in them.
     chats = {
