@@ -15,6 +15,7 @@ letter is `und` with score 0, as is every text if nothing was labelled.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -29,7 +30,6 @@ from brand_affinity.llm.text_arrays import slices, text_buffers
 
 BUCKETS = 1 << 15
 PER_LANGUAGE = 1500
-MAX_LANGUAGES = 500
 UNDETERMINED = "und"
 
 
@@ -147,13 +147,10 @@ def _train(texts: list[str], labels: list[int], languages: list[str], idf: np.nd
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """A model of the languages in `lang_col`. Rows without text or language teach nothing.
-
-    At most the MAX_LANGUAGES most frequent languages are told apart.
-    """
+    """A model of all languages in `lang_col`. Rows without text or language teach nothing."""
     spark = short_batches(labelled).sparkSession
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.ones(BUCKETS), np.zeros(0), 1.0)
     languages, total = sorted(r["lang"] for r in sizes), sum(r["count"] for r in sizes)
@@ -162,19 +159,20 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
         frequency[r["bucket"]] = r["n"]
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
-    share = F.lit(0.0)
-    for r in sizes:
-        share = F.when(F.col("lang") == r["lang"], F.lit(min(1.0, per_language / r["count"]))).otherwise(share)
+    shares = spark.createDataFrame([(r["lang"], min(1.0, per_language / r["count"])) for r in sizes], "lang string, share double")
+    some = labelled.join(F.broadcast(shares), "lang").where(F.rand(7) < F.col("share")).select("text", "lang")
     idf_shared = spark.sparkContext.broadcast((idf, languages))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, languages = idf_shared.value
         rows = sorted(r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
         rows = [rows[k] for k in np.random.default_rng(0).permutation(len(rows))]
-        model = _train([r[0] for r in rows], [languages.index(r[1]) for r in rows], languages, idf)
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+        place = {name: k for k, name in enumerate(languages)}
+        model = _train([r[0] for r in rows], [place[r[1]] for r in rows], languages, idf)
+        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)])], ["model"])
 
-    return pickle.loads(labelled.where(F.rand(7) < share).repartition(1).mapInArrow(train, "model binary").first()["model"])
+    # most weights are zero, so the model of many languages is small when compressed
+    return pickle.loads(zlib.decompress(some.repartition(1).mapInArrow(train, "model binary").first()["model"]))
 
 
 def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
