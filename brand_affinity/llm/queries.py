@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brand_affinity.llm import best_fit_packing, chat_format, decontaminate, harmonic_packing, language_id, license_scan, secret_scan, similarity_join, token_counts, top_k_search
+from brand_affinity.llm import best_fit_packing, centroid_clustering, chat_format, decontaminate, harmonic_packing, language_id, license_scan
+from brand_affinity.llm import multiprobe_search, phrase_mining, secret_scan, similarity_join, token_counts, top_k_search
 from brand_affinity.llm.token_ids import RANKS_FILE
 
 
@@ -106,3 +107,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among 16, after three moves of the centroids."""
+    return centroid_clustering.clusters(table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors that hashing finds for every twentieth vector."""
+    found = multiprobe_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return phrase_mining.best_collocations(phrase_mining.collocations(table(spark, folder, "documents")))

@@ -89,10 +89,11 @@ class Words:
     offsets: np.ndarray
 
 
-def find_words(raw: np.ndarray, offsets: np.ndarray, hashed: RangeHash) -> Words:
+def find_words(raw: np.ndarray, offsets: np.ndarray, hashed: RangeHash, in_word: np.ndarray = IN_WORD) -> Words:
+    """The words of texts, runs of the bytes that `in_word` marks."""
     raw = LOWER[raw]
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = IN_WORD[raw]
+    inside[1:-1] = in_word[raw]
     begins = inside[1:-1] & ~inside[:-2]
     finishes = inside[1:-1] & ~inside[2:]
     if len(raw):
