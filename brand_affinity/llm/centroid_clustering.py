@@ -32,7 +32,7 @@ from brand_affinity.session import checkpoint, static_partitioning
 
 #: Larger components could make a squared distance that no long holds.
 LARGEST = 1 << 27
-HEAPS = "block bigint, rows binary, expiry binary, sizes binary, moved array<bigint>"
+HEAPS = "block bigint, rows binary, expiry binary, sizes binary, cluster int, moved array<bigint>"
 
 
 def squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -123,19 +123,20 @@ def _read(row: dict, width: int, k: int) -> tuple[np.ndarray, Heaps | None]:
 
 
 def _round(centroids: np.ndarray, drift: np.ndarray):
-    """A task's blocks with new heaps, and at its end one row with all changes of counts and sums."""
+    """A task's blocks with new heaps, and at its end a row for each cluster whose count and sums it changed."""
     k, width = centroids.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moved = np.zeros((k, 1 + width), np.int64)
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-        names = ["block", "rows", "expiry", "sizes", "moved"]
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.int64())]
+        names = ["block", "rows", "expiry", "sizes", "cluster", "moved"]
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 heaps = assign(*_read(row, width, k), centroids, drift, moved)
-                yield pa.record_batch([pa.array([x], t) for x, t in zip((row["block"], *heaps.stored(), None), types)], names)
-        yield pa.record_batch([pa.array([x], t) for x, t in zip((None, None, None, None, moved.ravel().tolist()), types)], names)
+                yield pa.record_batch([pa.array([x], t) for x, t in zip((row["block"], *heaps.stored(), None, None), types)], names)
+        for c in np.flatnonzero(moved.any(axis=1)).tolist():
+            yield pa.record_batch([pa.array([x], t) for x, t in zip((None, None, None, None, c, moved[c].tolist()), types)], names)
 
     return run
 
@@ -187,12 +188,13 @@ def clusters(vectors: DataFrame, k: int = 16, rounds: int = 3, width: int = 64,
             else:
                 met = blocks.select("block", "vectors").join(heaps.hint("shuffle_hash"), "block")
             done = own.save(met.mapInArrow(_round(centroids, drift), HEAPS))
-            heaps = done.where("block is not null").drop("moved")
+            heaps = done.where("block is not null").drop("cluster", "moved")
             if turn == rounds:
                 break
-            changes = done.where("block is null").select(F.posexplode("moved")).groupBy("pos").agg(F.sum("col").alias("n"))
-            change = np.array([r.n for r in changes.orderBy("pos").collect()], object).reshape(k, 1 + width)
-            counts, sums = counts + change[:, 0], sums + change[:, 1:]
+            changes = done.where("block is null").groupBy("cluster").agg(*[F.expr(f"sum(moved[{i}])") for i in range(1 + width)])
+            for c, n, *change in changes.collect():
+                counts[c] += n
+                sums[c] += np.array(change, object)
             new = np.array([[s // n for s in row] if n else old for n, row, old in zip(counts, sums, centroids.tolist())], np.int64)
             step = np.sqrt(((new - centroids) ** 2).sum(axis=1).astype(np.float64)) * (1 + 1e-9)
             others = np.array([np.delete(step, c).max(initial=0) for c in range(k)])
