@@ -65,11 +65,12 @@ def device_rows(flagged: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def _brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int) -> Iterator[dict]:
-    """The brands in blocks, one at a time on the driver."""
+def brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int, least: DataFrame | None = None) -> Iterator[dict]:
+    """The brands in blocks, one at a time on the driver; `least` may name the lowest score that counts for a brand."""
     flags = restricted.select(F.col("brd_id").alias("brand_cd"), F.lit(True).alias("_r")).distinct()
     brands = model.brands.join(flags, "brand_cd", "left")
     brands = brands.select("brand_cd", "q", F.coalesce("_r", F.lit(False)).alias("restricted"))
+    brands = brands.withColumn("least", F.lit(0.0)) if least is None else brands.join(least, "brand_cd", "left").fillna(0.0, ["least"])
     rows = max(1, min(max_rows, _BLOCK_BYTES // (8 * model.n_factors + 64)))
     blocks = max(1, -(-model.brands.count() // rows))
     for b in range(blocks):
@@ -78,10 +79,11 @@ def _brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int) -> I
             "brands": pdf["brand_cd"].to_numpy(dtype=object),
             "q": np.array(pdf["q"].tolist(), dtype=np.float64).reshape(len(pdf), model.n_factors),
             "restricted": pdf["restricted"].to_numpy(dtype=bool),
+            "least": pdf["least"].to_numpy(dtype=np.float64),
         }
 
 
-def _score_chunk(pdf: pd.DataFrame, block: dict, n_factors: int):
+def score_chunk(pdf: pd.DataFrame, block: dict, n_factors: int):
     brands = block["brands"]
     q = block["q"]
     m = len(brands)
@@ -106,13 +108,13 @@ def _score_chunk(pdf: pd.DataFrame, block: dict, n_factors: int):
     return est, score, observed
 
 
-def _batches(pdf: pd.DataFrame, m: int):
+def device_batches(pdf: pd.DataFrame, m: int):
     step = max(1, _CELL_BUDGET // max(1, m))
     for start in range(0, len(pdf), step):
         yield pdf.iloc[start : start + step].reset_index(drop=True)
 
 
-def _rounded(score: np.ndarray) -> np.ndarray:
+def rounded(score: np.ndarray) -> np.ndarray:
     return np.rint(score * 1000.0) / 1000.0
 
 
@@ -123,10 +125,10 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
         restricted = block["restricted"]
         m = len(brands)
         for whole in iterator:
-            for pdf in _batches(whole, m):
+            for pdf in device_batches(whole, m):
                 if len(pdf) == 0 or m == 0:
                     continue
-                est, score, observed = _score_chunk(pdf, block, n_factors)
+                est, score, observed = score_chunk(pdf, block, n_factors)
                 users = pdf["userid"].to_numpy(dtype=object)
                 if mode == "grid":
                     yield pd.DataFrame(
@@ -139,16 +141,16 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
                         }
                     )
                     continue
-                rounded = _rounded(score)
-                order = np.argsort(-rounded, axis=1, kind="stable")
+                shown = rounded(score)
+                order = np.argsort(-shown, axis=1, kind="stable")
                 kk = min(k, m)
                 top = order[:, :kk]
-                top_scores = np.take_along_axis(rounded, top, axis=1)
+                top_scores = np.take_along_axis(shown, top, axis=1)
                 if mode == "best scores":
                     # All scores down to the (k + 1)-th best, with how often each occurs.
-                    last = np.take_along_axis(rounded, order[:, min(k, m - 1)][:, None], axis=1)
-                    row, col = np.nonzero(rounded >= last)
-                    best = pd.DataFrame({"userid": users[row], "score": rounded[row, col]})
+                    last = np.take_along_axis(shown, order[:, min(k, m - 1)][:, None], axis=1)
+                    row, col = np.nonzero(shown >= last)
+                    best = pd.DataFrame({"userid": users[row], "score": shown[row, col]})
                     yield best.groupby(["userid", "score"], as_index=False).size().rename(columns={"size": "n"})
                     continue
                 unexposed = pdf["unexposed"].to_numpy(dtype=bool)
@@ -173,7 +175,7 @@ def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode:
     """What `mode` asks for, from every block of brands."""
     schema = {"grid": GRID_SCHEMA, "ranked": RANKED_SCHEMA, "best scores": BEST_SCORES_SCHEMA}[mode]
     out = None
-    for block in _brand_blocks(model, restricted, max_rows):
+    for block in brand_blocks(model, restricted, max_rows):
         shared = devices.sparkSession.sparkContext.broadcast(block)
         scored = devices.mapInPandas(_make_scorer(shared, model.n_factors, mode, k), schema)
         out = scored if out is None else out.unionByName(scored)

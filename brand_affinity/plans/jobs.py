@@ -1,7 +1,8 @@
-"""Named jobs over a folder of source tables.
+"""Named jobs over the source tables.
 
-Each function takes a Spark session and the folder holding the five tables
-as `<name>.parquet`, plus optional `JobParams`, and returns a DataFrame. The
+Each function takes a Spark session and either the folder holding the five
+tables as `<name>.parquet` or the `SourceTables` that `read_catalog_tables`
+returns, plus optional `JobParams`, and returns a DataFrame. The
 stages of the job (pruned core, ratings, fitted model) are built once per
 session, folder and parameters and shared by every report that needs them,
 so asking for the ranked lists after the model report does not refit.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.operators import exposure, extract, nmf, profiles, pruning, ranking, ratings, scoring, similarity
+from brand_affinity.operators import audience, backtest, exposure, extract, folding, nmf, profiles, pruning, ranking, ratings, scoring, similarity
 from brand_affinity.operators.joins import checked_broadcast, dimension_join
 from brand_affinity.plans import rollup
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
@@ -30,31 +31,33 @@ _RUNS: dict[tuple, BrandPreferenceRun] = {}
 
 
 def shared_run(
-    spark: SparkSession, source_dir: str, params: JobParams | None = None, decay: bool = False
+    spark: SparkSession, source_dir: str | SourceTables, params: JobParams | None = None, decay: bool = False
 ) -> BrandPreferenceRun:
     params = params or JobParams.default()
-    # A table that has changed since makes a run of its own.
-    state = tuple(path_state(spark, f"{source_dir.rstrip('/')}/{t}.parquet") for t in (VIEWS, DEVICE_MAP, MEMBERS, PRODUCTS, DEALS))
-    key = (spark.sparkContext.applicationId, source_dir, state, params, decay)
+    if isinstance(source_dir, SourceTables):
+        source, state = "tables", id(source_dir)  # the run keeps them, so no others get this id
+    else:  # a table that has changed since makes a run of its own
+        source, state = source_dir, tuple(path_state(spark, f"{source_dir.rstrip('/')}/{t}.parquet") for t in (VIEWS, DEVICE_MAP, MEMBERS, PRODUCTS, DEALS))
+    key = (spark.sparkContext.applicationId, source, state, params, decay)
     run = _RUNS.get(key)
     if run is None:
-        run = BrandPreferenceRun(spark, read_parquet_tables(spark, source_dir), params, decay)
+        run = BrandPreferenceRun(spark, _tables(spark, source_dir), params, decay)
         _RUNS[key] = run
     return run
 
 
 def fresh_run(
-    spark: SparkSession, source_dir: str, params: JobParams | None = None, decay: bool = False
+    spark: SparkSession, source_dir: str | SourceTables, params: JobParams | None = None, decay: bool = False
 ) -> BrandPreferenceRun:
-    return BrandPreferenceRun(spark, read_parquet_tables(spark, source_dir), params, decay)
+    return BrandPreferenceRun(spark, _tables(spark, source_dir), params, decay)
 
 
 def clear_shared_runs() -> None:
     _RUNS.clear()
 
 
-def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
-    return read_parquet_tables(spark, source_dir)
+def _tables(spark: SparkSession, source_dir: str | SourceTables) -> SourceTables:
+    return source_dir if isinstance(source_dir, SourceTables) else read_parquet_tables(spark, source_dir)
 
 
 def _p(params: JobParams | None) -> JobParams:
@@ -398,6 +401,36 @@ def brand_preference_changes(spark, source_dir, params=None, earlier_date: str |
     return ranking.list_changes(old.lists(), new.lists())
 
 
+def brand_audience(spark, source_dir, params=None, n: int = 1000) -> DataFrame:
+    """The n devices with the highest preference for each brand, for campaigns."""
+    p = _p(params)
+    run = shared_run(spark, source_dir, p)
+    extract.require_rows(run.restricted, "the restricted brand list")
+    return audience.brand_audience(run.devices, run.model, run.flagged, run.restricted, n, p.max_broadcast_rows)
+
+
+def brand_preference_new_devices(spark, source_dir, params=None, model_date: str | None = None) -> DataFrame:
+    """Published lists for member devices that the model of `model_date` (default: the target date) does not know."""
+    p = _p(params)
+    trained = shared_run(spark, source_dir, p.with_(target_date=model_date or p.target_date))
+    restricted = extract.require_rows(trained.restricted, "the restricted brand list")
+    rated = exposure.restricted_exposure(positive_ratings(spark, source_dir, p), restricted, p.max_broadcast_rows)
+    devices = folding.new_device_rows(rated, trained.model, p.n_epochs, p.reg, p.seed)
+    return ranking.format_output(scoring.ranked_lists(devices, trained.model, restricted, p.k, p.max_broadcast_rows))
+
+
+def brand_preference_backtest(spark, source_dir, params=None, later_days: int = 7) -> DataFrame:
+    """How many brands of the lists their devices view in the `later_days` after the target date, beside popular brands.
+
+    Without `params`, the last `later_days` of the default window judge the lists made before them.
+    """
+    day = lambda p, n: (date.fromisoformat(p.target_date) + timedelta(days=n)).isoformat()
+    p = params or JobParams.default().with_(target_date=day(JobParams.default(), -later_days))
+    run = shared_run(spark, source_dir, p)
+    later = extract.member_brand_edges(run.tables, p.with_(target_date=day(p, later_days), days=later_days - 1))
+    return backtest.backtest(run.ranked(), run.ratings, run.core, later)
+
+
 # profiles --------------------------------------------------------------------
 def brand_reach(spark, source_dir, params=None) -> DataFrame:
     return profiles.brand_reach(member_brand_events(spark, source_dir, params))
@@ -437,6 +470,7 @@ def device_brand_day_rollup(
     """Replace the given days (default: every day of the window) in the daily
     (dt, device, brand) rollup at `rollup_path` and return the whole rollup."""
     p = _p(params)
-    source = md5(source_dir.encode()).hexdigest()[:12]  # each source has a rollup of its own
+    name = source_dir if isinstance(source_dir, str) else "catalog"
+    source = md5(name.encode()).hexdigest()[:12]  # each source has a rollup of its own
     path = rollup_path or f"{_location(spark, None).rstrip('/')}/device_brand_day_rollup-{source}"
     return rollup.run_days(spark, _tables(spark, source_dir), p, days, path)
