@@ -1,24 +1,26 @@
 """Secret scans: a random forest tells leaked credentials from harmless strings that look like them.
 
-Findings have at least `SHORTEST` characters and are of three sorts: runs of ASCII
-letters, digits and joining signs that are more than plain words; keys in an
-issuer's format, also inside such a run; and whatever is given to a credential's
-name, with any characters in it. The forest sees a finding's length, how often its
-characters change kind, how much of it dictionary words cover, the path of its
-document, and the words before it. It is trained on labelled findings: those that
-`known_kind` can label by a format of an issuer, by the credential they are given
-to, or by the plain shape of a number, an address or a date. None of the features
-is that format itself, so the forest carries over to secrets and look-alikes whose
-format nobody listed. Findings that are known to be secrets have score 1.
+Findings are of three sorts: runs of at least `SHORTEST` ASCII letters, digits and
+joining signs that are more than plain words; keys in an issuer's format, also inside
+such a run; and whatever is given to a credential's name, with any characters in it and
+at least `SHORTEST_GIVEN` of them. The forest sees a finding's length, how often its
+characters change kind, how much of it dictionary words and word-like runs cover, the
+path of its document, and the words before it. It is trained on labelled findings: those
+that `known_kind` can label by a format of an issuer, by the credential they are given
+to, or by the plain shape of a number, a date or words joined by signs. Only an issuer's
+format makes a secret by itself; the forest decides everything else.
 
 All steps are column functions and MLlib. At most about `max_labelled` findings of
 each label are used for training; every document is scanned whole. Null and empty
-texts hold no findings. If one of the two labels is missing, all findings get the
-other's score.
+texts hold no findings, repeated rows are scanned each on their own, and a table without
+findings gives no rows. If one of the two labels is missing, all findings get the
+other's score. Findings lie encrypted in the checkpoint folder; the key is never written there.
 """
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from brand_affinity.llm.tables import Tables
 
-SHORTEST = 8
+SHORTEST, SHORTEST_GIVEN = 8, 4
 MAX_LABELLED = 20_000
 #: Words that identifiers, file names and placeholders are made of.
 DICTIONARY = (
@@ -56,13 +58,17 @@ GIVEN = (
 #: Values that only name where the secret is, or stand for one.
 REFERENCE = r"(?i)^(?:[$<%{].*|[a-z_][a-z0-9_.]*[(\[].*|[a-z_]+\.[a-z_.]+|.*(?:example|changeme|placeholder|xxxx|1234567).*)$"
 PLAIN = r"^(?:[\d.,/_-]+|(?i:[a-z]+\d{1,4}|\d{1,4}[a-z]+|v?\d+(?:\.\d+)+[a-z]?\d*|.*(?:example|changeme|placeholder|xxxx|1234567).*))$"
-FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "path_is_test", "path_is_config", "credential_before", "word_before"]
+#: Words and short numbers joined by signs, as in names and compound words; passphrases have at least four.
+JOINED_WORDS = r"^(?i:[a-z]+|\d{1,4})(?:[-_./ ](?i:[a-z]+|\d{1,4}))*$"
+PASSPHRASE = r"^[A-Za-z]+(?:[-_./ ][A-Za-z]+){3,}$"
+PASSWORD = "(?i)pass(?:wd|word|phrase)?|pwd"
+FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "path_is_test", "path_is_config", "credential_before", "password_before", "given_by_sign", "word_before", "word_like", "parts"]
 
 
 def findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """(doc id, path, finding, before_1, before_2, given): every candidate with the two words before it, and whether a sign gives it to the first."""
     text = F.col(text_col)
-    rows = documents.where(F.length(text) >= SHORTEST).select(
+    rows = documents.where(F.length(text) >= SHORTEST_GIVEN).select(
         F.col(id_col),
         F.col(path_col).cast("string").alias("path"),
         F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)).alias("words"),
@@ -82,11 +88,11 @@ def findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def value(v: Column) -> Column:
         part = lambda k: F.regexp_extract(v, GIVEN, k)
         bare = F.regexp_replace(part(3), r"^[\"'`“‘]+|[\"'`”’,;.)\]}>]+$", "")
-        return found(bare, part(1), F.lit(""), F.trim(part(2)) != "")
+        return found(bare, part(1), F.lit(""), part(2).rlike("[:=：＝]"))
 
     runs = F.flatten(F.filter(F.transform("words", in_run), lambda f: f.isNotNull()))
     values = F.filter(F.transform("values", value), lambda f: ~is_run(f["finding"]))  # the others are among the runs
-    return rows.select(id_col, "path", F.inline(F.filter(F.concat(runs, values), lambda f: F.length(f["finding"]) >= SHORTEST)))
+    return rows.select(id_col, "path", F.inline(F.filter(F.concat(runs, values), lambda f: F.length(f["finding"]) >= SHORTEST_GIVEN)))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -105,17 +111,22 @@ def with_features(found: DataFrame) -> DataFrame:
         "path_is_test": flag(path.rlike("(?i)test|spec|example|sample|fixture|docs?/")),
         "path_is_config": flag(path.rlike(r"(?i)\.(?:env|ya?ml|ini|toml|cfg|conf|properties|tf)$|config|deploy")),
         "credential_before": flag(F.col("before_1").rlike(CREDENTIAL) | F.col("before_2").rlike(CREDENTIAL)),
+        "password_before": flag(F.col("before_1").rlike(PASSWORD)),
+        "given_by_sign": flag(F.col("given")),
+        "word_like": 1 - F.length(F.regexp_replace(f, "[A-Za-z][a-z]{2,}", "")) / n,
+        "parts": flag(count(f, "[-_./ ]")),
         "word_before": flag(F.col("before_1").rlike("^[\\p{L}.]+$")),
     })
 
 
 def known_kind() -> Column:
-    """1.0 for a finding in an issuer's format or a mixed value of a credential, 0.0 for plain numbers, references and the like, else null."""
-    f = F.col("finding")
-    after_name = F.col("before_1").rlike(CREDENTIAL) & f.rlike("[A-Za-z]")
-    long_mixed = after_name & (F.length(f) >= 12) & f.rlike("[0-9]")
-    given = after_name & F.col("given") & f.rlike("[^A-Za-z]")
-    return F.when(f.rlike(f"^{ISSUED}$"), 1.0).when(f.rlike(REFERENCE), 0.0).when(given, 1.0).when(f.rlike(PLAIN), 0.0).when(long_mixed, 1.0)
+    """1.0 for a finding in an issuer's format or a mixed value of a credential, 0.0 for plain numbers, joined words, references and the like, else null."""
+    f, given = F.col("finding"), F.col("given")
+    password, mixed = F.col("before_1").rlike(PASSWORD), f.rlike("[A-Za-z]") & f.rlike("[^A-Za-z]")
+    named = F.col("before_1").rlike(CREDENTIAL) & mixed & f.rlike("[0-9]")
+    kind = F.when(f.rlike(f"^{ISSUED}$"), 1.0).when(f.rlike(REFERENCE), 0.0).when(password & given & f.rlike(PASSPHRASE), 1.0)
+    kind = kind.when(f.rlike(JOINED_WORDS), 0.0).when(password & given & mixed, 1.0).when(f.rlike(PLAIN), 0.0)
+    return kind.when(named & ((F.length(f) >= 12) | (password & f.rlike("[^A-Za-z0-9]"))), 1.0)
 
 
 def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED):
@@ -140,8 +151,11 @@ def score(found: DataFrame, model) -> DataFrame:
 def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per finding: doc id, path, finding, before_1, before_2, score, is_secret."""
     found = with_features(findings(documents, id_col, text_col, path_col)).withColumn("label", known_kind())
-    found = Tables(documents.sparkSession, "findings").save(found)  # the texts are read once, however often the forest needs its rows
-    scored = score(found, train(found)).withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(F.col("score")))
+    key, strings = F.lit(token_hex(16)), ("finding", "before_1", "before_2")
+    hidden = found.withColumns({c: F.aes_encrypt(c, key) for c in strings})
+    found = Tables(documents.sparkSession, "findings").save(hidden)  # the texts are read once, however often the forest needs its rows
+    found = found.withColumns({c: F.aes_decrypt(c, key).cast("string") for c in strings})
+    scored = score(found, train(found)).withColumn("score", F.when(F.col("finding").rlike(f"^{ISSUED}$"), 1.0).otherwise(F.col("score")))
     return scored.select(id_col, "path", "finding", "before_1", "before_2", "score", (F.col("score") > 0.5).alias("is_secret"))
 
 
