@@ -47,7 +47,7 @@ class TokenIds:
     Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, table_bits: int = 20):
+    def __init__(self, path: str, table_bits: int = 18):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
