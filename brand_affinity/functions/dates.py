@@ -40,3 +40,9 @@ def utc_date(ts: Column | str) -> Column:
     micros = F.unix_micros(ts)
     days = F.floor(micros / F.lit(float(_MICROS_PER_DAY))).cast("int")
     return F.date_from_unix_date(days)
+
+
+def span_params(params, days: list[str]):
+    """`params` with the shortest window that holds all of the filing days `days`."""
+    first, last = (datetime.strptime(d, "%Y%m%d") for d in (min(days), max(days)))
+    return params.with_(target_date=last.strftime("%Y-%m-%d"), days=(last - first).days)

@@ -45,7 +45,7 @@ def _keep_best(rows: pd.DataFrame, n: int) -> pd.DataFrame:
 def _task(shared, n_factors: int, n: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = shared.value
-        least = block["least"].copy()
+        least = np.nan_to_num(block["least"].astype(np.float64))
         last = np.full(len(least), chr(0x10FFFF), dtype=object)  # of full lists: who holds the last place
         kept, waiting = [], 0
 

@@ -153,7 +153,7 @@ def member_brand_events(tables: SourceTables, params: JobParams) -> DataFrame:
     links = device_links(tables.device_map, tables.members)
     brands = product_brand_lists(tables.products)
     on_members = dimension_join(views, links, "pcid", max_broadcast_rows=params.max_broadcast_rows)
-    with_brand = dimension_join(on_members, brands, "itemid", max_broadcast_rows=params.max_broadcast_rows)
+    with_brand = dimension_join(on_members, brands, "itemid", max_broadcast_rows=params.max_broadcast_rows, keys_from=views)
     return with_brand.select(
         "dt",
         F.col("pcid").alias("userid"),
@@ -186,20 +186,16 @@ def member_brand_edges(
     stay = dwell("staytime")
     if decay:
         stay = decayed_dwell(stay, F.col("dt"), params.target_date, params.recency_base).cast("double")
-    per_item = (
-        views.where(F.col("pcid").isNotNull() & F.col("itemid").isNotNull())
-        .select(
-            F.col("pcid").cast("string").alias("pcid"),
-            id_text(views, "itemid").alias("itemid"),
-            stay.alias("staytime"),
-        )
-        .groupBy("pcid", "itemid")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("staytime").alias("dwell"))
+    typed = views.where(F.col("pcid").isNotNull() & F.col("itemid").isNotNull()).select(
+        F.col("pcid").cast("string").alias("pcid"),
+        id_text(views, "itemid").alias("itemid"),
+        stay.alias("staytime"),
     )
+    per_item = typed.groupBy("pcid", "itemid").agg(F.count(F.lit(1)).alias("n"), F.sum("staytime").alias("dwell"))
     links = device_links(tables.device_map, tables.members)
     brands = product_brand_lists(tables.products)
-    on_members = dimension_join(per_item, links, "pcid", max_broadcast_rows=params.max_broadcast_rows)
-    with_brand = dimension_join(on_members, brands, "itemid", max_broadcast_rows=params.max_broadcast_rows)
+    on_members = dimension_join(per_item, links, "pcid", max_broadcast_rows=params.max_broadcast_rows, keys_from=typed)
+    with_brand = dimension_join(on_members, brands, "itemid", max_broadcast_rows=params.max_broadcast_rows, keys_from=typed)
     return (
         with_brand.select(
             F.col("pcid").alias("userid"),

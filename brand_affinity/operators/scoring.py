@@ -65,21 +65,24 @@ def device_rows(flagged: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int, least: DataFrame | None = None) -> Iterator[dict]:
-    """The brands in blocks, one at a time on the driver; `least` may name the lowest score that counts for a brand."""
+def brand_blocks(model: FactorModel, restricted: DataFrame, max_rows: int, more: DataFrame | None = None, together: str = "brand_cd") -> Iterator[dict]:
+    """The brands in blocks, one at a time on the driver.
+
+    `more` may add columns by brand_cd. Brands with the same value of `together` share a block.
+    """
     flags = restricted.select(F.col("brd_id").alias("brand_cd"), F.lit(True).alias("_r")).distinct()
     brands = model.brands.join(flags, "brand_cd", "left")
     brands = brands.select("brand_cd", "q", F.coalesce("_r", F.lit(False)).alias("restricted"))
-    brands = brands.withColumn("least", F.lit(0.0)) if least is None else brands.join(least, "brand_cd", "left").fillna(0.0, ["least"])
+    brands = brands if more is None else brands.join(more, "brand_cd", "left")
     rows = max(1, min(max_rows, _BLOCK_BYTES // (8 * model.n_factors + 64)))
     blocks = max(1, -(-model.brands.count() // rows))
     for b in range(blocks):
-        pdf = brands.where(F.pmod(F.xxhash64("brand_cd"), F.lit(blocks)) == b).toPandas().sort_values("brand_cd", kind="stable")
+        pdf = brands.where(F.pmod(F.xxhash64(together), F.lit(blocks)) == b).toPandas().sort_values("brand_cd", kind="stable")
         yield {
             "brands": pdf["brand_cd"].to_numpy(dtype=object),
             "q": np.array(pdf["q"].tolist(), dtype=np.float64).reshape(len(pdf), model.n_factors),
             "restricted": pdf["restricted"].to_numpy(dtype=bool),
-            "least": pdf["least"].to_numpy(dtype=np.float64),
+            **({} if more is None else {c: pdf[c].to_numpy() for c in more.columns if c != "brand_cd"}),
         }
 
 

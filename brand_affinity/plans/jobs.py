@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.operators import audience, backtest, exposure, extract, folding, nmf, profiles, pruning, ranking, ratings, scoring, similarity
+from brand_affinity.operators import audience, backtest, diversity, exposure, extract, folding, nmf, profiles, pruning, ranking, ratings, scoring, sessions, similarity
 from brand_affinity.operators.joins import checked_broadcast, dimension_join
-from brand_affinity.plans import rollup
+from brand_affinity.functions.dates import window_bounds
+from brand_affinity.plans import rollup, summaries
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
 from brand_affinity.functions.hashing import held_out
 from brand_affinity.session import path_state
@@ -409,6 +410,14 @@ def brand_audience(spark, source_dir, params=None, n: int = 1000) -> DataFrame:
     return audience.brand_audience(run.devices, run.model, run.flagged, run.restricted, n, p.max_broadcast_rows)
 
 
+def diverse_brand_lists(spark, source_dir, params=None) -> DataFrame:
+    """Brand lists that span several shop categories: a brand counts less the more of its category come before it."""
+    p = _p(params)
+    run = shared_run(spark, source_dir, p)
+    restricted = extract.require_rows(run.restricted, "the restricted brand list")
+    return diversity.diverse_lists(run.devices, run.model, restricted, diversity.brand_categories(run.tables.deals), p.k, p.max_broadcast_rows)
+
+
 def brand_preference_new_devices(spark, source_dir, params=None, model_date: str | None = None) -> DataFrame:
     """Published lists for member devices that the model of `model_date` (default: the target date) does not know."""
     p = _p(params)
@@ -450,6 +459,11 @@ def similar_brands(spark, source_dir, params=None) -> DataFrame:
     return similarity.similar_brands(shared_run(spark, source_dir, p).ratings, p.k)
 
 
+def view_sessions(spark, source_dir, params=None, gap_minutes: int = 30) -> DataFrame:
+    """Each device's views grouped into visits."""
+    return sessions.view_sessions(_tables(spark, source_dir).views, gap_minutes)
+
+
 def view_quality_report(spark, source_dir, params=None) -> DataFrame:
     t = _tables(spark, source_dir)
     return profiles.view_quality_report(t.views, t.products)
@@ -464,13 +478,30 @@ def approx_frequent_brands(spark, source_dir, params=None) -> DataFrame:
     return profiles.frequent_brands(_edges(spark, source_dir, p), p.min_brand_events)
 
 
+def _stored(spark: SparkSession, source_dir: str | SourceTables, label: str) -> str:
+    """The folder of a table that is kept from run to run; each source has its own."""
+    name = source_dir if isinstance(source_dir, str) else "catalog"
+    return f"{_location(spark, None).rstrip('/')}/{label}-{md5(name.encode()).hexdigest()[:12]}"
+
+
+def brand_dwell_quantiles(spark, source_dir, params=None, days: list[str] | None = None, summary_path: str | None = None) -> DataFrame:
+    """How long members typically stay on each brand's products in the window.
+
+    Summarises the given days (default: every day of the window; an empty list: none) in the table
+    at `summary_path` and answers the window from that table alone.
+    """
+    p = _p(params)
+    path = summary_path or _stored(spark, source_dir, "brand_dwell_summaries")
+    if days is None or days:
+        summaries.run_days(spark, _tables(spark, source_dir), p, days, path)
+    return summaries.dwell_quantiles(spark, path, *window_bounds(p.target_date, p.days))
+
+
 def device_brand_day_rollup(
     spark, source_dir, params=None, days: list[str] | None = None, rollup_path: str | None = None
 ) -> DataFrame:
     """Replace the given days (default: every day of the window) in the daily
     (dt, device, brand) rollup at `rollup_path` and return the whole rollup."""
     p = _p(params)
-    name = source_dir if isinstance(source_dir, str) else "catalog"
-    source = md5(name.encode()).hexdigest()[:12]  # each source has a rollup of its own
-    path = rollup_path or f"{_location(spark, None).rstrip('/')}/device_brand_day_rollup-{source}"
+    path = rollup_path or _stored(spark, source_dir, "device_brand_day_rollup")
     return rollup.run_days(spark, _tables(spark, source_dir), p, days, path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.functions.dates import window_days
+from brand_affinity.functions.dates import span_params, window_days
 from brand_affinity.operators import extract
 from brand_affinity.sources.sinks import replace_day_partitions
 from brand_affinity.sources.tables import SourceTables
@@ -33,9 +33,7 @@ def run_days(
     spark: SparkSession, tables: SourceTables, params: JobParams, days: list[str] | None, path: str
 ) -> DataFrame:
     days = days or window_days(params.target_date, params.days)
-    lo, hi = min(days), max(days)
-    # The event log is read over the span of the requested days only.
-    span = params.with_(target_date=f"{hi[:4]}-{hi[4:6]}-{hi[6:]}", days=_span(lo, hi))
+    span = span_params(params, days)  # the event log is read over the span of the requested days only
     # A row without events for each day, so that days that have lost all their views are replaced too.
     marks = spark.createDataFrame([(d,) for d in days], "dt string").selectExpr(
         "dt", "cast(null as string) AS userid", "cast(null as string) AS brand_cd", "0L AS events", "0.0D AS dwell"
@@ -44,12 +42,6 @@ def run_days(
     return read_rollup(spark, path)
 
 
-def _span(lo: str, hi: str) -> int:
-    from datetime import datetime
-
-    return (datetime.strptime(hi, "%Y%m%d") - datetime.strptime(lo, "%Y%m%d")).days
-
-
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     schema = "userid string, brand_cd string, events bigint, dwell double, dt string"
     df = spark.read.schema(schema).parquet(path)

@@ -75,8 +75,7 @@ def append_events(events: DataFrame, output_path: str, checkpoint_path: str):
     """Append streamed events to a Parquet table; the file sink commits each
     batch exactly once, recorded in its log and in the query checkpoint."""
     return (
-        events.select(*extract.EVENT_COLUMNS)
-        .writeStream.format("parquet")
+        events.writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")

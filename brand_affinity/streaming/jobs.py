@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
 from brand_affinity.functions.dates import utc_date
-from brand_affinity.operators import ratings
+from brand_affinity.operators import ratings, sessions
+from brand_affinity.operators.extract import EVENT_COLUMNS
 from brand_affinity.session import run_folder
 from brand_affinity.sources.tables import read_parquet_tables
 from brand_affinity.streaming.events import (
@@ -42,11 +43,24 @@ def stream_member_brand_events(
     spark: SparkSession, source_dir: str, params=None, output_root: str | None = None, views=None
 ) -> DataFrame:
     root = _root(spark, output_root, "stream-events")
-    query = append_events(_events(spark, source_dir, params, views), f"{root}/events", f"{root}/progress")
+    query = append_events(_events(spark, source_dir, params, views).select(*EVENT_COLUMNS), f"{root}/events", f"{root}/progress")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/events")
 
 
+def stream_view_sessions(
+    spark: SparkSession, source_dir: str, gap_minutes: int = 30, output_root: str | None = None, views=None
+) -> DataFrame:
+    """The same visits as the batch job gives, from views that arrive in any order and any batches.
+
+    The stream stores each view exactly once; visits are formed on read, so a view may arrive however late.
+    """
+    root = _root(spark, output_root, "stream-sessions")
+    views = views if views is not None else view_stream(spark, source_dir)
+    append_events(views.select("pcid", "view_ts", "itemid", "staytime"), f"{root}/views", f"{root}/progress").awaitTermination()
+    return sessions.view_sessions(spark.read.parquet(f"{root}/views"), gap_minutes)
+
+
 def _totals_job(spark, totals, root, keys, schema) -> DataFrame:
     query = update_totals(totals, f"{root}/totals", f"{root}/progress", keys)
     query.awaitTermination()

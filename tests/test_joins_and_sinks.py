@@ -15,7 +15,7 @@ def test_hot_key_split_equals_plain_join(spark):
     for how in ("inner", "left_semi", "left_anti"):
         expected = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=str)
         parts = dimension_join(fact, dim, "k", how, max_broadcast_rows=2, hot_key_rows=10)
-        assert "Union" in parts._jdf.queryExecution().optimizedPlan().toString()  # the hot key goes its own way
+        assert "hot_task" in parts._jdf.queryExecution().optimizedPlan().toString()  # the hot key goes to several tasks
         split = sorted(map(tuple, parts.collect()), key=str)
         broadcast = sorted(map(tuple, dimension_join(fact, dim, "k", how).collect()), key=str)
         assert split == expected and broadcast == expected
@@ -58,15 +58,20 @@ def test_job_refuses_an_empty_window_and_keeps_the_table(spark, sf0001, tmp_path
     assert [r.userid for r in spark.table("guarded_output").collect()] == ["u0"]
 
 
-def test_large_dimensions_give_the_same_edges_from_one_scan_of_the_views(spark, sf0001):
+def test_large_dimensions_give_the_same_events_and_leave_nothing_behind(spark, sf0001, monkeypatch):
     from dataclasses import replace
 
     from brand_affinity.config import JobParams
-    from brand_affinity.operators.extract import member_brand_edges
+    from brand_affinity.operators import extract, joins
+    from brand_affinity.session import checkpoint_root, folder_names
     from brand_affinity.sources import read_parquet_tables
 
     tables, params = read_parquet_tables(spark, sf0001), JobParams.default()
-    rows = lambda df: sorted((r.userid, str(r.brand_cd), r.events, round(r.dwell or 0, 6)) for r in df.collect())
-    large = member_brand_edges(tables, replace(params, max_broadcast_rows=1))
-    assert not any("user_item_view" in path for path in large.inputFiles())  # read once, when the rows were stored
-    assert rows(large) == rows(member_brand_edges(tables, params))
+    edges = lambda p: sorted((r.userid, str(r.brand_cd), r.events, round(r.dwell or 0, 6)) for r in extract.member_brand_edges(tables, p).collect())
+    events = lambda p: sorted(map(str, extract.member_brand_events(tables, p).collect()))
+    before = folder_names(spark, checkpoint_root(spark))
+    want = edges(params), events(params)
+    hot = joins.dimension_join.__defaults__
+    monkeypatch.setattr(joins.dimension_join, "__defaults__", (*hot[:2], 100, *hot[3:]))  # many hot keys
+    assert (edges(replace(params, max_broadcast_rows=1)), events(replace(params, max_broadcast_rows=1))) == want
+    assert folder_names(spark, checkpoint_root(spark)) == before
