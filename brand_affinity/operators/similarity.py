@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAIRS_AT_A_TIME = 1_000_000
 
 
-def _pair_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def pair_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per pair of brands that devices of a batch share: the sum of products, and the devices."""
     for pdf in frames:
         if pdf.empty:
@@ -59,7 +59,7 @@ def similar_brands(ratings: DataFrame, k: int) -> DataFrame:
     """
     rated = ratings.groupBy("userid").agg(F.collect_list(F.struct("brand_cd", "staytime_ratio")).alias("r"))
     lists = rated.where(F.size("r") > 1).select(F.col("r.brand_cd").alias("brands"), F.col("r.staytime_ratio").alias("shares"))
-    sums = lists.mapInPandas(_pair_sums, "a string, b string, product double, devices bigint")
+    sums = lists.mapInPandas(pair_sums, "a string, b string, product double, devices bigint")
     sums = sums.groupBy("a", "b").agg(F.sum("product").alias("product"), F.sum("devices").alias("common_devices"))
     squares = ratings.groupBy("brand_cd").agg(F.sum(F.col("staytime_ratio") * F.col("staytime_ratio")).alias("square"))
     pairs = sums.join(squares.select(F.col("brand_cd").alias("a"), F.col("square").alias("square_a")), "a")

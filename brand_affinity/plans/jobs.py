@@ -493,10 +493,19 @@ def brand_dwell_quantiles(spark, source_dir, params=None, days: list[str] | None
     p = _p(params)
     path = summary_path or _stored(spark, source_dir, "brand_dwell_summaries")
     if days is None or days:
-        summaries.run_days(spark, _tables(spark, source_dir), p, days, path)
+        summaries.run_days(spark, _tables(spark, source_dir), p, days, path, summaries.dwell_sketches)
     return summaries.dwell_quantiles(spark, path, *window_bounds(p.target_date, p.days))
 
 
+def brand_overlap(spark, source_dir, params=None, days: list[str] | None = None, summary_path: str | None = None) -> DataFrame:
+    """How many member devices each two brands share in the window; `days` and `summary_path` as in `brand_dwell_quantiles`."""
+    p = _p(params)
+    path = summary_path or _stored(spark, source_dir, "brand_device_summaries")
+    if days is None or days:
+        summaries.run_days(spark, _tables(spark, source_dir), p, days, path, summaries.device_samples)
+    return summaries.shared_devices(spark, path, *window_bounds(p.target_date, p.days))
+
+
 def device_brand_day_rollup(
     spark, source_dir, params=None, days: list[str] | None = None, rollup_path: str | None = None
 ) -> DataFrame:
