@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.operators import audience, backtest, diversity, exposure, extract, folding, nmf, profiles, pruning, ranking, ratings, scoring, sessions, similarity
+from brand_affinity.operators import audience, backtest, cleaning, diversity, exposure, extract, folding, nmf, profiles, pruning, ranking, ratings, scoring, sessions, similarity
 from brand_affinity.operators.joins import checked_broadcast, dimension_join
 from brand_affinity.functions.dates import window_bounds
 from brand_affinity.plans import rollup, summaries
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
 from brand_affinity.functions.hashing import held_out
-from brand_affinity.session import path_state
+from brand_affinity.session import RunTables, path_state
 from brand_affinity.sources.sinks import publish_orc_table
 from brand_affinity.sources.tables import DEALS, DEVICE_MAP, MEMBERS, PRODUCTS, VIEWS, SourceTables, read_parquet_tables
 
@@ -459,6 +459,19 @@ def similar_brands(spark, source_dir, params=None) -> DataFrame:
     return similarity.similar_brands(shared_run(spark, source_dir, p).ratings, p.k)
 
 
+def clean_view_log(
+    spark, source_dir, params=None, table: str = "clean_view_log", quarantine: str = "view_log_quarantine", location_root: str | None = None
+) -> DataFrame:
+    """Publish the views without a fault as `table`, and the others with their reasons as `quarantine`; return the former."""
+    t, root = _tables(spark, source_dir), _location(spark, location_root)
+    store = RunTables(spark, "judged-views")
+    judged, written = store.plain(cleaning.judged_views(t.views, t.products, _p(params).max_broadcast_rows))
+    publish_orc_table(judged.where(F.size("reasons") > 0), quarantine, root)
+    publish_orc_table(judged.where(F.size("reasons") == 0).drop("reasons"), table, root)
+    store.drop(written)
+    return spark.table(table)
+
+
 def view_sessions(spark, source_dir, params=None, gap_minutes: int = 30) -> DataFrame:
     """Each device's views grouped into visits."""
     return sessions.view_sessions(_tables(spark, source_dir).views, gap_minutes)
