@@ -3,19 +3,24 @@
 Features are runs of one to three characters of the lower-cased text, hashed into
 a fixed number of buckets; digits, signs and spaces all count as a gap. Document
 frequencies come from every labelled document. The model itself is fitted to a
-bounded sample of them: about `per_language` documents of each language, by
-follow-the-regularised-leader with elastic-net penalties, which leaves most
-weights at zero. A fifth of the sample is kept back to calibrate the temperature
-of the predicted probabilities.
+bounded sample of them: about `per_language` different texts of each language, and
+about `in_all` altogether, chosen by a hash of the text. So neither copies nor the
+way in which rows lie in partitions change the model. The features are computed
+where the texts lie, and only they go to the task that fits.
+
+The fit is follow-the-regularised-leader with elastic-net penalties, which leaves
+most weights at zero; only the others are kept. A fifth of the sample is held back
+to calibrate the temperature of the predicted probabilities.
 
 Predictions read the whole text and nothing else. A text that is null or has no
-letter is `und` with score 0, as is every text if nothing was labelled.
+letter is `und` with score 0, as is every text if nothing was labelled. Equally
+probable languages go to the first in alphabetical order. A column that is already
+named like the result is replaced.
 """
 
 from __future__ import annotations
 
 import pickle
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,27 +31,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brand_affinity.llm.tables import short_batches
-from brand_affinity.llm.text_arrays import slices, text_buffers
+from brand_affinity.llm.text_arrays import slices, spread, text_buffers
 
 BUCKETS = 1 << 15
 PER_LANGUAGE = 1500
+IN_ALL = 20_000
 UNDETERMINED = "und"
 
 
 @dataclass
 class LanguageModel:
+    """Weights other than zero, in order of their bucket: those of bucket b lie from `starts[b]` to `starts[b + 1]`."""
+
     languages: list[str]
-    weights: np.ndarray  # bucket x language, with the inverse document frequency multiplied in
+    starts: np.ndarray
+    of: np.ndarray  # each weight's language
+    weights: np.ndarray
     idf: np.ndarray
     bias: np.ndarray
-    temperature: float
+    temperature: float = 1.0
+
+    def logits(self, used: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The score of each language for a text with features `x` in the buckets `used`."""
+        n = self.starts[used + 1] - self.starts[used]
+        at = spread(self.starts[used], n)
+        return np.bincount(self.of[at], self.weights[at] * np.repeat(x, n), len(self.languages)) + self.bias
 
 
 @cache
 def _letters() -> np.ndarray:
     """For every code point the lower-case letter it stands for, or 0."""
     out = np.zeros(0x110000, np.uint32)
-    for i in (*range(0xD800), *range(0xE000, 0x20000)):
+    for i in (*range(0xD800), *range(0xE000, 0x110000)):
         c = chr(i)
         if c.isalpha():
             out[i] = ord(c.lower()[0])
@@ -108,9 +124,18 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, epochs: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias by follow-the-regularised-leader with per-coordinate rates; l1 and l2 are its penalties."""
-    z, n = np.zeros((BUCKETS + 1, n_classes)), np.zeros((BUCKETS + 1, n_classes))
+def fit_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, epochs: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bucket, class and value of every weight that is not zero, in order; bias of each class).
+
+    Follow-the-regularised-leader with per-coordinate rates; l1 and l2 are its
+    penalties. It holds state only for buckets that occur in `rows`.
+    """
+    met = np.zeros(BUCKETS, bool)
+    for used, _, _ in rows:
+        met[used] = True
+    buckets = np.flatnonzero(met)
+    place = np.cumsum(met) - 1
+    z, n = np.zeros((2, len(buckets) + 1, n_classes), np.float32)
 
     def weights(at) -> np.ndarray:
         return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0) / ((beta + np.sqrt(n[at])) / alpha + l2)
@@ -119,15 +144,16 @@ def fit_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int, a
     for _ in range(epochs):
         for k in order.permutation(len(rows)):
             used, x, label = rows[k]
-            at, x = np.append(used, BUCKETS), np.append(x, 1.0)
+            at, x = np.append(place[used], len(buckets)), np.append(x, np.float32(1))
             w = weights(at)
             p = _softmax(x @ w)
             p[label] -= 1
             g = x[:, None] * p
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
-    w = weights(slice(None))
-    return w[:-1], w[-1]
+    row, of = np.nonzero(np.abs(z[:-1]) > l1)
+    value = -np.sign(z[row, of]) * (np.abs(z[row, of]) - l1) / ((beta + np.sqrt(n[row, of])) / alpha + l2)
+    return buckets[row], of, value, weights(-1)
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -138,41 +164,52 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 5, 120), key=loss))
 
 
-def _train(texts: list[str], labels: list[int], languages: list[str], idf: np.ndarray) -> LanguageModel:
-    rows = [(*_features(counts, idf), y) for (counts, n), y in zip(_counts(pa.array(texts, pa.string())), labels) if n]
-    fitted, held = [r for k, r in enumerate(rows) if k % 5], [r for k, r in enumerate(rows) if k % 5 == 0]
-    w, bias = fit_leader(fitted or rows, len(languages))
-    logits = np.array([x @ w[used] + bias for used, x, _ in held]).reshape(-1, len(languages))
-    return LanguageModel(languages, w * idf[:, None], idf, bias, calibrate(logits, np.array([r[2] for r in held], int)))
+def _train(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str], idf: np.ndarray) -> LanguageModel:
+    fitted, held = [r for k, r in enumerate(rows) if k % 5], rows[::5]
+    bucket, of, weights, bias = fit_leader(fitted or rows, len(languages))
+    model = LanguageModel(languages, np.searchsorted(bucket, np.arange(BUCKETS + 1)), of.astype(np.int32), weights, idf, bias)
+    logits = np.array([model.logits(used, x) for used, x, _ in held]).reshape(-1, len(languages))
+    model.temperature = calibrate(logits, np.array([label for _, _, label in held], int))
+    return model
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE, in_all: int = IN_ALL) -> LanguageModel:
     """A model of all languages in `lang_col`. Rows without text or language teach nothing."""
     spark = short_batches(labelled).sparkSession
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().collect()
+    keyed = labelled.withColumn("key", F.xxhash64("text"))
+    sizes = keyed.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("key").alias("texts")).collect()
     if not sizes:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.ones(BUCKETS), np.zeros(0), 1.0)
-    languages, total = sorted(r["lang"] for r in sizes), sum(r["count"] for r in sizes)
+        nothing = np.zeros(0)
+        return LanguageModel([], np.zeros(BUCKETS + 1, int), nothing, nothing, np.ones(BUCKETS), nothing)
+    languages, total = sorted(r["lang"] for r in sizes), sum(r["rows"] for r in sizes)
     frequency = np.zeros(BUCKETS)
     for r in document_frequencies(labelled, "text").toLocalIterator():
         frequency[r["bucket"]] = r["n"]
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
-    shares = spark.createDataFrame([(r["lang"], min(1.0, per_language / r["count"])) for r in sizes], "lang string, share double")
-    some = labelled.join(F.broadcast(shares), "lang").where(F.rand(7) < F.col("share")).select("text", "lang")
-    idf_shared = spark.sparkContext.broadcast((idf, languages))
+    most = min(per_language, max(1, in_all // len(languages)))
+    chosen = [(r["lang"], languages.index(r["lang"]), min(1.0, most / max(1, r["texts"]))) for r in sizes]
+    shares = spark.createDataFrame(chosen, "lang string, label int, share double")
+    some = keyed.join(F.broadcast(shares), "lang").where(F.col("key") / 2.0**64 + 0.5 <= F.col("share"))
+    some = some.select("key", "label", "text").dropDuplicates(["key", "label"])
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, (counts, letters) in enumerate(_counts(batch.column(2))):
+                if letters:
+                    used, x = _features(counts, idf)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, 1), batch.column(1).slice(k, 1), pa.array([used.tobytes()]), pa.array([x.tobytes()])], ["key", "label", "used", "x"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, languages = idf_shared.value
-        rows = sorted(r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
-        rows = [rows[k] for k in np.random.default_rng(0).permutation(len(rows))]
-        place = {name: k for k, name in enumerate(languages)}
-        model = _train([r[0] for r in rows], [place[r[1]] for r in rows], languages, idf)
-        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)])], ["model"])
+        rows = []
+        for batch in batches:
+            for label, used, x in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+                rows.append((np.frombuffer(used, np.int32), np.frombuffer(x, np.float32), label))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_train(rows, languages, idf))])], ["model"])
 
-    # most weights are zero, so the model of many languages is small when compressed
-    return pickle.loads(zlib.decompress(some.repartition(1).mapInArrow(train, "model binary").first()["model"]))
+    found = some.mapInArrow(features, "key bigint, label int, used binary, x binary")
+    return pickle.loads(found.repartition(1).sortWithinPartitions("key", "label").mapInArrow(train, "model binary").first()["model"])
 
 
 def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
@@ -186,10 +223,7 @@ def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text",
             names, scores = [], []
             for counts, letters in _counts(texts):
                 if letters and m.languages:
-                    used = np.flatnonzero(counts)
-                    tf = 1 + np.log(counts[used])
-                    norm = np.sqrt(((tf * m.idf[used]) ** 2).sum())
-                    p = _softmax((tf @ m.weights[used] / norm + m.bias) / m.temperature)
+                    p = _softmax(m.logits(*_features(counts, m.idf)) / m.temperature)
                     k = int(p.argmax())
                     names.append(m.languages[k])
                     scores.append(float(p[k]))
