@@ -189,8 +189,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
     most = min(per_language, max(1, in_all // len(languages)))
-    chosen = [(r["lang"], languages.index(r["lang"]), min(1.0, most / max(1, r["texts"]))) for r in sizes]
-    shares = spark.createDataFrame(chosen, "lang string, label int, share double")
+    label = {lang: k for k, lang in enumerate(languages)}
+    # From Arrow, since a list of rows would start further Python workers on every executor.
+    shares = spark.createDataFrame(
+        pa.table({"lang": [r["lang"] for r in sizes], "label": pa.array([label[r["lang"]] for r in sizes], pa.int32()), "share": [min(1.0, most / max(1, r["texts"])) for r in sizes]})
+    )
     some = keyed.join(F.broadcast(shares), "lang").where(F.col("key") / 2.0**64 + 0.5 <= F.col("share"))
     some = some.select("key", "label", "text").dropDuplicates(["key", "label"])
 

@@ -112,7 +112,8 @@ def shingle_sets(text, size: int):
                 found += [np.unique(own[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), pa.array(found, pa.binary())], ["node", "set"])
 
-    return sets(text)
+    # Declared non-deterministic so that a join on the node doesn't first run it over all documents to drop nulls.
+    return sets.asNondeterministic()(text)
 
 
 def _with_sizes(rows: DataFrame, tables: Tables) -> DataFrame:
