@@ -15,8 +15,8 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     centres = rng.normal(size=(6, 16))
     vectors = [(centres[i % 6] + rng.normal(scale=0.3, size=16)).tolist() for i in range(400)]
     vectors += [vectors[0]] * 30 + [[0.0] * 16, [0.5] * 9, [], None, [None] * 16, [float("nan")] * 16, [float("inf")] + [0.0] * 15]
-    monkeypatch.setattr(top_k_search, "SHARD_ROWS", (50, 90))
-    monkeypatch.setattr(top_k_search, "QUERY_ROWS", 40)
+    monkeypatch.setattr(top_k_search, "BLOCK_BYTES", 8 * 16 * 40)
+    monkeypatch.setattr(top_k_search, "LEAST_ROWS", 20)
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
     got: dict = {}
     for r in top_k_search.top_k(df, F.col("vec_id") % 5 == 0, k=7).orderBy("query_id", "rank").collect():
@@ -29,6 +29,26 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert top_k_search.top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_an_index_holds_each_posting_once_and_stops_on_proof():
+    rng = np.random.default_rng(8)
+    vectors = np.where(rng.random((3000, 24)) < 0.5, rng.integers(-3, 4, (3000, 24)), 0).astype(np.int16)
+    vectors[:40, :3] = rng.integers(2000, 4000, (40, 3))  # a few vectors rule every list
+    index = top_k_search.ImpactIndex(vectors)
+    again = np.zeros_like(vectors)
+    for segments in index.segments:
+        for c, rows, values in segments:
+            assert not again[rows, c].any()
+            again[rows, c] = values
+    assert (again == vectors).all()
+    ids, queries = np.arange(3000), np.abs(vectors[100:140]) + 1
+    low = index.segments[-1]
+    index.segments[-1] = [(c, rows, values * 0) for c, rows, values in low]  # never read if the proof comes first
+    for q, (rows, score) in zip(queries, index.search(queries, ids, np.full(40, -1), 10)):
+        want = vectors.astype(int) @ q
+        best = np.lexsort((ids, -want))[:10]
+        assert rows.tolist() == best.tolist() and score.tolist() == want[best].tolist()
+
+
 def test_repeated_ids_are_one_query_and_one_match(spark):
     rng = np.random.default_rng(3)
     rows = [(i % 150, rng.normal(size=8).tolist()) for i in range(400)]
