@@ -10,7 +10,9 @@ Wordings of different licences can differ in one word. Where they match the same
 shingles, the one with the highest containment counts, then the longest. Matches of
 one licence that share shingles are one place.
 
-Null texts and texts of fewer than five words hold no licence.
+Wordings of fewer than five words, such as a short tag, must occur word for word, outside
+the places of longer ones. Null and empty texts hold no licence. A column that is already
+named like the result is replaced.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from brand_affinity.llm.license_texts import LICENSE_TEXTS
 from brand_affinity.llm.tables import short_batches
-from brand_affinity.llm.text_arrays import RangeHash, find_words, mix, shingles, slices, text_buffers
+from brand_affinity.llm.text_arrays import RangeHash, Words, find_words, mix, shingles, slices, text_buffers
 
 SIZE = 5
 CONTAINMENT = 0.8
@@ -50,6 +52,13 @@ class _Class:
 
 class Wordings:
     def __init__(self, texts: Sequence[tuple[str, str]], hashed: RangeHash):
+        every = find_words(*text_buffers(pa.array([t for _, t in texts], pa.string())), hashed)
+        sizes = np.diff(every.offsets)
+        self.runs: list[tuple[int, dict[int, str]]] = []  # short wordings by their number of words, longest first
+        for size in range(SIZE - 1, 0, -1):
+            own, bounds = shingles(every, size, hashed)
+            self.runs.append((size, {int(own[bounds[k]]): texts[k][0] for k in np.flatnonzero(sizes == size)}))
+        texts = [t for t, n in zip(texts, sizes) if n >= SIZE]
         self.names = [name for name, _ in texts]
         own, bounds = shingles(find_words(*text_buffers(pa.array([t for _, t in texts], pa.string())), hashed), SIZE, hashed)
         self.sets = [np.unique(own[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
@@ -117,12 +126,22 @@ class Wordings:
             for name, first, last, share in sorted(kept):
                 yield doc, name, first - int(bounds[doc]), last - first + SIZE, share
 
+    def short_matches(self, words: Words, hashed: RangeHash, found: Sequence[tuple[int, str, int, int, float]]) -> Iterator[tuple[int, str, int, int, float]]:
+        """The same for short wordings, where neither `found` nor a longer one has the place."""
+        taken = {(doc, i) for doc, _, first, n, _ in found for i in range(first, first + n)}
+        for size, names in self.runs:
+            if names:
+                own, bounds = shingles(words, size, hashed)
+                at = np.flatnonzero(np.isin(own, np.array(list(names), np.uint64)))
+                for i, doc in zip(at.tolist(), (np.searchsorted(bounds, at, "right") - 1).tolist()):
+                    place = [(doc, i - int(bounds[doc]) + k) for k in range(size)]
+                    if taken.isdisjoint(place):
+                        taken.update(place)
+                        yield doc, names[int(own[i])], place[0][1], size, 1.0
 
-def find_licenses(documents: DataFrame, text_col: str = "text", wordings: Sequence[tuple[str, str]] = LICENSE_TEXTS, into: str = "licenses") -> DataFrame:
-    """`documents` with an array of the licences each whole text states, and where: licence, first word (from 0), words, containment.
 
-    Wordings need at least five words.
-    """
+def find_licenses(documents: DataFrame, text_col: str = "text", wordings: Sequence[tuple[str, str]] = LICENSE_TEXTS, into: str = "licenses") -> DataFrame:
+    """`documents` with an array of the licences each whole text states, and where: licence, first word (from 0), words, containment."""
 
     @F.arrow_udf(MATCHES)
     def scan(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -134,7 +153,8 @@ def find_licenses(documents: DataFrame, text_col: str = "text", wordings: Sequen
             rows: list[list[dict]] = [[] for _ in range(len(texts))]
             for i, j in slices(offsets):
                 words = find_words(raw[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], hashed)
-                for doc, name, first, length, share in known.matches(*shingles(words, SIZE, hashed)):
+                found = list(known.matches(*shingles(words, SIZE, hashed)))
+                for doc, name, first, length, share in sorted([*found, *known.short_matches(words, hashed, found)]):
                     rows[i + doc].append({"license": name, "first_word": first, "n_words": length, "containment": share})
             yield pa.array(rows, kind)
 

@@ -60,6 +60,37 @@ def _creative_commons() -> list[tuple[str, str]]:
     return out
 
 
+def _statements() -> list[tuple[str, str]]:
+    """Sentences that put a text under a licence by one of its usual names, titles of licence texts, and short tags."""
+    names = {
+        "MIT": ["MIT license"],
+        "ISC": ["ISC license"],
+        "Zlib": ["zlib license"],
+        "Unlicense": ["Unlicense license"],
+        "Apache-2.0": ["Apache License 2.0", "Apache License v2.0", "Apache License, Version 2.0", "Apache 2.0 license", "Apache-2.0 license"],
+        "BSD-2-Clause": ["BSD 2-Clause license", "2-clause BSD license", "Simplified BSD license"],
+        "BSD-3-Clause": ["BSD 3-Clause license", "3-clause BSD license", "New BSD license"],
+        "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License v2.0", "Mozilla Public License, version 2.0"],
+        "BSL-1.0": ["Boost Software License 1.0"],
+    }
+    titles = [(name, f"{name} License Copyright") for name in ("MIT", "ISC")]
+    titles += [("Apache-2.0", "Apache License Version 2.0, January 2004"), ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions")]
+    dates = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
+    for short, long, versions in (("GPL", "", "2 3"), ("LGPL", "Lesser ", "2.1 3"), ("AGPL", "Affero ", "3")):
+        for v in versions.split():
+            spdx = f"{short}-{v if '.' in v else v + '.0'}"
+            full = f"GNU {long}General Public License"
+            own = [f"{full} v{v}", f"{full} version {v}", f"GNU {short}v{v}", f"GNU {short} v{v}", f"GNU {short} version {v}"]
+            names[spdx] = own + [f"{full} {v}.0", f"{full} v{v}.0", f"{full} version {v}.0"] * ("." not in v)
+            names[f"{spdx}-or-later"] = [f"{name} or {later}" for name in names[spdx] for later in ("later", "any later version")]
+            tags = [f"{the}{short}{sign}{v}" for the in ("", "the ") for sign in ("v", " v", "-")]
+            titles += [(spdx, f"{start} {tag}") for start in ("licensed under", "released under", "distributed under") for tag in tags]
+            titles.append((spdx, f"{full} Version {v}, {dates[spdx]}"))
+    starts = ("licensed under the", "released under the", "distributed under the", "available under the", "under the terms of the")
+    titles += [(name, f"SPDX-License-Identifier: {name}") for name in ("MIT", "ISC", "Zlib", "0BSD", "Unlicense", "WTFPL")]
+    return [(spdx, f"{start} {name}") for spdx, own in names.items() for name in own for start in starts] + titles
+
+
 #: (SPDX identifier, wording). One licence can have several wordings.
 LICENSE_TEXTS: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -137,4 +168,5 @@ LICENSE_TEXTS: list[tuple[str, str]] = [
     *_gnu(),
     *_creative_commons(),
     *_tags(),
+    *_statements(),
 ]
