@@ -133,6 +133,14 @@ def member_views(tables: SourceTables, params: JobParams) -> DataFrame:
     ).drop("_copy")
 
 
+def member_items(tables: SourceTables, params: JobParams) -> DataFrame:
+    """Which products each graded member's device viewed in the window: distinct userid, itemid."""
+    views = _windowed(tables, params).where(F.col("userid").isNotNull() & F.col("itemid").isNotNull()).select(F.col("userid").alias("pcid"), "itemid")
+    links = device_links(tables.device_map, tables.members).select("pcid")
+    found = dimension_join(views.distinct(), links, "pcid", "left_semi", max_broadcast_rows=params.max_broadcast_rows, keys_from=views)
+    return found.select(F.col("pcid").alias("userid"), "itemid")
+
+
 def brand_views(tables: SourceTables, params: JobParams) -> DataFrame:
     """Windowed views of any device with the brand of their regular product.
 

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
-from brand_affinity.operators import audience, backtest, cleaning, diversity, exposure, extract, folding, nmf, profiles, pruning, ranking, ratings, scoring, sessions, similarity
+from brand_affinity.operators import audience, backtest, cleaning, diversity, exposure, extract, folding, nmf, products, profiles, pruning, ranking, ratings, scoring, sessions, similarity
 from brand_affinity.operators.joins import checked_broadcast, dimension_join
 from brand_affinity.functions.dates import window_bounds
 from brand_affinity.plans import rollup, summaries
 from brand_affinity.plans.pipeline import BrandPreferenceRun, interaction_report
 from brand_affinity.functions.hashing import held_out
-from brand_affinity.session import RunTables, path_state
+from brand_affinity.session import RunTables, checkpoint, path_state
 from brand_affinity.sources.sinks import publish_orc_table
 from brand_affinity.sources.tables import DEALS, DEVICE_MAP, MEMBERS, PRODUCTS, VIEWS, SourceTables, read_parquet_tables
 
@@ -410,6 +410,15 @@ def brand_audience(spark, source_dir, params=None, n: int = 1000) -> DataFrame:
     return audience.brand_audience(run.devices, run.model, run.flagged, run.restricted, n, p.max_broadcast_rows)
 
 
+def brand_preference_products(spark, source_dir, params=None, m: int = 3) -> DataFrame:
+    """For each brand of each device's list, the m most viewed products that the device has not viewed."""
+    p = _p(params)
+    run = shared_run(spark, source_dir, p)
+    extract.require_rows(run.restricted, "the restricted brand list")
+    viewed = checkpoint(extract.member_items(run.tables, p))
+    return products.list_products(run.lists(), viewed, run.tables.products, m, p.max_broadcast_rows)
+
+
 def diverse_brand_lists(spark, source_dir, params=None) -> DataFrame:
     """Brand lists that span several shop categories: a brand counts less the more of its category come before it."""
     p = _p(params)

@@ -88,7 +88,7 @@ def catalog(spark, sf0001):
     return read_catalog_tables(spark, "shop")
 
 
-@pytest.mark.parametrize("name", ["brand_audience", "brand_preference_new_devices", "brand_preference_backtest", "brand_preference_holdout", "restricted_brand_audit", "brand_preference_changes", "similar_brands"])
+@pytest.mark.parametrize("name", ["brand_audience", "brand_preference_new_devices", "brand_preference_backtest", "brand_preference_holdout", "restricted_brand_audit", "brand_preference_changes", "similar_brands", "brand_preference_products"])
 def test_catalog_tables_give_the_same_rows(spark, sf0001, catalog, name):
     rows = [sorted(str(r) for r in getattr(jobs, name)(spark, source, QUICK.with_(target_date="2026-12-20")).collect()) for source in (sf0001, catalog)]
     assert rows[0] == rows[1] and (rows[0] or name == "brand_preference_changes")
@@ -102,6 +102,6 @@ def test_new_devices_of_the_sample_tables(spark, sf0001):
 
 
 def test_no_restricted_brand_stops_the_jobs(spark, sf0001):
-    for job in (jobs.brand_audience, jobs.brand_preference_new_devices):
+    for job in (jobs.brand_audience, jobs.brand_preference_new_devices, jobs.brand_preference_products):
         with pytest.raises(EmptyInputError):
             job(spark, sf0001, QUICK.with_(restricted_codes=("0",)))
