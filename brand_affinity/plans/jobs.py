@@ -242,13 +242,35 @@ def nmf_training_error(spark, source_dir, params=None) -> DataFrame:
     return spark.createDataFrame(errors, "epoch int, ratings long, rmse double")
 
 
+def _split_ratings(run: BrandPreferenceRun, share: float) -> tuple[DataFrame, DataFrame]:
+    """The ratings with their split, 'test' for a share of them; and those of 'train', ready to fit."""
+    rated = run.ratings.withColumn("split", F.when(held_out(run.params.seed, share), "test").otherwise("train"))
+    return rated, nmf.prepare_ratings(rated.where("split = 'train'"))
+
+
 def brand_preference_holdout(spark, source_dir, params=None, share: float = 0.2) -> DataFrame:
     """The factor model's error on a share of the ratings that it was not fitted to, beside that on the others."""
+    run = shared_run(spark, source_dir, params)
+    rated, train = _split_ratings(run, share)
+    return nmf.holdout_error(rated, run.fit(train)[0])
+
+
+#: (factors, epochs, reg) of the models that `brand_preference_settings` compares.
+SETTINGS = ((10, 30, 0.02), (10, 30, 0.06), (20, 30, 0.02), (20, 30, 0.06), (40, 30, 0.02), (40, 30, 0.06))
+
+
+def brand_preference_settings(spark, source_dir, params=None, settings: tuple[tuple[int, int, float], ...] = SETTINGS, share: float = 0.2) -> DataFrame:
+    """Each setting's error on ratings held back from its model, and which setting is best; ties go to the earliest."""
     p = _p(params)
     run = shared_run(spark, source_dir, p)
-    rated = run.ratings.withColumn("split", F.when(held_out(p.seed, share), "test").otherwise("train"))
-    model = run.fit(nmf.prepare_ratings(rated.where("split = 'train'")))[0]
-    return nmf.holdout_error(rated, model)
+    rated, train = _split_ratings(run, share)
+    errors = []
+    for factors, epochs, reg in settings:
+        model = nmf.nmf_fit(train, factors, epochs, reg, p.seed, p.max_broadcast_rows)[0]
+        errors.append(nmf.holdout_error(rated, model).where("split = 'test'").select("rmse", "mae").first())
+    best = min(range(len(settings)), key=lambda i: (errors[i].rmse is None, errors[i].rmse or 0.0, i), default=None)
+    rows = [(i + 1, f, n, float(reg), *errors[i], i == best) for i, (f, n, reg) in enumerate(settings)]
+    return spark.createDataFrame(rows, "setting int, factors int, epochs int, reg double, rmse double, mae double, best boolean")
 
 
 def cohort_nmf_fit(spark, source_dir, params=None) -> DataFrame:

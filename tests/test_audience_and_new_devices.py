@@ -105,3 +105,12 @@ def test_no_restricted_brand_stops_the_jobs(spark, sf0001):
     for job in (jobs.brand_audience, jobs.brand_preference_new_devices, jobs.brand_preference_products):
         with pytest.raises(EmptyInputError):
             job(spark, sf0001, QUICK.with_(restricted_codes=("0",)))
+
+
+def test_settings_are_judged_by_the_same_held_back_ratings(spark, sf0001):
+    own = (QUICK.n_factors, QUICK.n_epochs, QUICK.reg)
+    found = jobs.brand_preference_settings(spark, sf0001, QUICK, settings=((2, 1, 0.5), own, own)).collect()
+    test = jobs.brand_preference_holdout(spark, sf0001, QUICK).where("split = 'test'").first()
+    assert [r.setting for r in found] == [1, 2, 3] and (found[1].rmse, found[1].mae) == pytest.approx((test.rmse, test.mae), abs=1e-12)
+    lowest = min(r.rmse for r in found)
+    assert [r.best for r in found].count(True) == 1 and next(r for r in found if r.best).rmse == lowest
