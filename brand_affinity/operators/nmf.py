@@ -11,29 +11,33 @@ ratings only:
 Both updates read the previous epoch's factors, and a zero denominator gives
 0. Starting values come from `functions.hashing`, so every run agrees.
 
-Layout: the ratings and the device factors are hash-partitioned by device
-with the same partition count and checkpointed, so each epoch joins them
-without moving either; the brand factors, one small row per brand, are
-broadcast after a row-count check. An epoch is therefore two aggregates over
-the joined ratings: per device, which stays inside its partition, and per
-brand, which combines map-side and shuffles only brand-sized partial sums.
-Each epoch's factors are written to shared storage (the device side as a
-checkpoint, the brand side as Parquet), which bounds the plan, keeps size
-estimates from compounding and lets a lost executor recompute at most one
-epoch; brand factors two epochs old are removed.
+Layout: a fit packs the ratings once into blocks of devices with their factors
+(see `device_blocks`), as many as the ratings need. An epoch is one pass over
+the cached blocks: the device factors change in place, and brand-sized sums are
+added up across tasks. The brand factors, a small table, are broadcast for the
+next epoch. Blocks are checkpointed every few epochs, which bounds what a lost
+executor costs. Where the brand factors are too many to broadcast, both sides
+stay tables instead: the ratings and device factors, partitioned by device, are
+joined without moving, and only the brand factors are shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brand_affinity.functions.hashing import init_factor_array
+from brand_affinity.operators import device_blocks
 from brand_affinity.operators.joins import checked_broadcast
-from brand_affinity.session import RunTables, checkpoint, static_partitioning
+from brand_affinity.session import RunTables, checkpoint, checkpoint_root, static_partitioning
 
+#: Bytes that a task may hold of the models' brand factors and their sums.
+_BRAND_BYTES = 128_000_000
+#: Ratings per task of an epoch, and epochs from one checkpoint to the next.
+_TASK_RATINGS, _EPOCHS_KEPT = 50_000, 10
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -146,12 +150,78 @@ def nmf_fit(
     Returns the fitted model and, with `track_error`, (epoch, ratings, rmse)
     for epochs 0 to n_epochs, epoch e measured after e updates.
     """
+    (model,), (errors,) = fit_settings(ratings, [(n_factors, n_epochs, reg)], seed, max_broadcast_rows, track_error)
+    return model, errors
+
+
+def fit_settings(
+    ratings: DataFrame,
+    settings: list[tuple[int, int, float]],
+    seed: int = 42,
+    max_broadcast_rows: int = 2_000_000,
+    track_error: bool = False,
+) -> tuple[list[FactorModel], list[list[tuple[int, int, float]]]]:
+    """A model and its errors, as `nmf_fit` gives them, for each (factors, epochs, reg); one pass an epoch serves all."""
+    counts = ratings.where("userid IS NOT NULL AND brand_cd IS NOT NULL").groupBy("brand_cd").agg(F.count(F.lit(1)).alias("n_rated"))
+    rows = counts.count()
+    factors = [f for f, _, _ in settings]
+    if rows <= max_broadcast_rows and 24 * rows * sum(factors) <= _BRAND_BYTES:
+        return _fit_blocks(ratings, counts, settings, seed, track_error)
+    if len(settings) > 1:
+        fits = [nmf_fit(ratings, *setting, seed, max_broadcast_rows, track_error) for setting in settings]
+        return [model for model, _ in fits], [errors for _, errors in fits]
+    with static_partitioning(ratings.sparkSession):
+        model, errors = _fit_joined(ratings, *settings[0], seed, max_broadcast_rows, track_error)
+    return [model], [errors]
+
+
+def _fit_blocks(ratings, counts, settings, seed, track_error):
     spark = ratings.sparkSession
-    with static_partitioning(spark):
-        return _fit(ratings, n_factors, n_epochs, reg, seed, max_broadcast_rows, track_error)
+    checkpoint_root(spark)
+    most = max((f for f, _, _ in settings), default=0)
+    brands = counts.select("brand_cd", "n_rated", init_factor_array(seed, "b", "brand_cd", most).alias("q")).toPandas().sort_values("brand_cd")
+    names, n_rated = brands["brand_cd"].to_numpy(dtype=object), brands["n_rated"].to_numpy(dtype=np.float64)
+    start = np.array(brands["q"].tolist(), dtype=np.float64).reshape(len(brands), most).T
+    q = [start[:f].copy() for f, _, _ in settings]
+    total = int(n_rated.sum())
+    devices = (
+        ratings.where("userid IS NOT NULL AND brand_cd IS NOT NULL")
+        .groupBy("userid")
+        .agg(F.collect_list(F.struct("brand_cd", F.coalesce("staytime_ratio", F.lit(0.0)).alias("share"))).alias("rated"))
+        .select("userid", "rated.brand_cd", "rated.share", init_factor_array(seed, "u", "userid", most))
+        .coalesce(max(1, -(-total // _TASK_RATINGS)))
+    )
+    known, sizes = spark.sparkContext.broadcast(names), [f for f, _, _ in settings]
+    state = devices.rdd.mapPartitions(lambda rows: device_blocks.blocks(rows, known.value, sizes)).persist()
+    errors: list[list[tuple[int, int, float]]] = [[] for _ in settings]
+    for epoch in range(max((e for _, e, _ in settings), default=0)):
+        regs = {m: reg for m, (_, epochs, reg) in enumerate(settings) if epoch < epochs}
+        before, state = state, state.mapPartitions(device_blocks.epoch(spark.sparkContext.broadcast(q), regs)).persist()
+        if (epoch + 1) % _EPOCHS_KEPT == 0:
+            state.checkpoint()
+        sums = state.mapPartitions(device_blocks.sums_of).reduceByKey(lambda a, b: a + b).collectAsMap()
+        before.unpersist()
+        q = list(q)
+        for m, reg in regs.items():
+            parts = [sums[key] for key in sorted(k for k in sums if k[0] == m and k[1] is not None)]
+            if parts:
+                num, den = np.concatenate(parts, axis=2)
+                q[m] = device_blocks.updated(q[m], num, den, n_rated, reg)
+            if track_error and total:
+                errors[m].append((epoch, total, float(np.sqrt(sums[m, None] / total))))
+    store, models = RunTables(spark, "factors"), []
+    for m, (size, epochs, _) in enumerate(settings):
+        users, _ = store.plain(spark.createDataFrame(state.mapPartitions(device_blocks.device_factors(m)), "userid string, p array<double>", verifySchema=False))
+        found, _ = store.plain(spark.createDataFrame(list(zip(names, q[m].T.tolist())), "brand_cd string, q array<double>"))
+        models.append(FactorModel(users, found, size, True))
+        if track_error:
+            row = training_rmse(ratings, models[m]).first()
+            errors[m].append((epochs, int(row["ratings"]), float(row["rmse"])))
+    state.unpersist()
+    return models, errors
 
 
-def _fit(ratings, n_factors, n_epochs, reg, seed, max_broadcast_rows, track_error):
+def _fit_joined(ratings, n_factors, n_epochs, reg, seed, max_broadcast_rows, track_error):
     spark = ratings.sparkSession
     store = RunTables(spark, "factors")
     model = init_factors(ratings, n_factors, seed, max_broadcast_rows, store)

@@ -264,10 +264,8 @@ def brand_preference_settings(spark, source_dir, params=None, settings: tuple[tu
     p = _p(params)
     run = shared_run(spark, source_dir, p)
     rated, train = _split_ratings(run, share)
-    errors = []
-    for factors, epochs, reg in settings:
-        model = nmf.nmf_fit(train, factors, epochs, reg, p.seed, p.max_broadcast_rows)[0]
-        errors.append(nmf.holdout_error(rated, model).where("split = 'test'").select("rmse", "mae").first())
+    models, _ = nmf.fit_settings(train, list(settings), p.seed, p.max_broadcast_rows)
+    errors = [nmf.holdout_error(rated, model).where("split = 'test'").select("rmse", "mae").first() for model in models]
     best = min(range(len(settings)), key=lambda i: (errors[i].rmse is None, errors[i].rmse or 0.0, i), default=None)
     rows = [(i + 1, f, n, float(reg), *errors[i], i == best) for i, (f, n, reg) in enumerate(settings)]
     return spark.createDataFrame(rows, "setting int, factors int, epochs int, reg double, rmse double, mae double, best boolean")

@@ -42,6 +42,51 @@ def test_fit_is_reproducible_and_non_negative(spark):
     assert [e for e, _, _ in err] == list(range(5))
 
 
+def _some_ratings(spark):
+    rows = [(f"u{u}", f"B{b}", ((u * 7 + b * 3) % 10 + 1) / 20) for u in range(30) for b in range(12) if (u + b) % 3]
+    return nmf.prepare_ratings(spark.createDataFrame(rows, "userid string, brand_cd string, staytime_ratio double"))
+
+
+def _factors(model):
+    return {(r.side, r.id, r.f): r.value for r in nmf.factors_long(model).collect()}
+
+
+def test_models_fitted_together_follow_the_update_formula(spark, monkeypatch):
+    monkeypatch.setattr(nmf.device_blocks, "BLOCK_RATINGS", 50)  # several blocks in a task
+    monkeypatch.setattr(nmf, "_TASK_RATINGS", 100)  # and several tasks
+    ratings = _some_ratings(spark)
+    settings = [(3, 2, 0.06), (5, 3, 0.02), (2, 0, 0.06)]
+    models, errors = nmf.fit_settings(ratings, settings, track_error=True)
+    for (factors, epochs, reg), model, found in zip(settings, models, errors):
+        step = nmf.init_factors(ratings, factors, 42, 1000)
+        rmse = [nmf.training_rmse(ratings, step).first().rmse]
+        for _ in range(epochs):
+            step = nmf.nmf_epoch(ratings, step, reg)
+            rmse.append(nmf.training_rmse(ratings, step).first().rmse)
+        assert _factors(model) == pytest.approx(_factors(step), rel=1e-9)
+        assert [e for e, _, _ in found] == list(range(epochs + 1))
+        assert [r for _, _, r in found] == pytest.approx(rmse, rel=1e-9)
+
+
+def test_brands_beyond_the_broadcast_limit_give_the_same_model(spark):
+    ratings = _some_ratings(spark)
+    small, large = (nmf.nmf_fit(ratings, 3, 3, max_broadcast_rows=rows)[0] for rows in (1000, 5))
+    assert _factors(small) == pytest.approx(_factors(large), rel=1e-9)
+
+
+def test_an_epoch_of_a_small_model_takes_few_tasks(spark):
+    """Epochs are many; each must cost what its ratings need, not a task per shuffle partition and model."""
+    ratings, context = _some_ratings(spark), spark.sparkContext
+    tracker, tasks = context.statusTracker(), {}
+    for epochs in (2, 8):
+        context.setJobGroup(f"epochs-{epochs}", "fit")
+        nmf.nmf_fit(ratings, 3, epochs)
+        stages = {s for j in tracker.getJobIdsForGroup(f"epochs-{epochs}") for s in tracker.getJobInfo(j).stageIds}
+        tasks[epochs] = sum(tracker.getStageInfo(s).numCompletedTasks for s in stages if tracker.getStageInfo(s))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks[8] - tasks[2] <= 6 * 3
+
+
 def _flagged(spark, rows, restricted):
     ratings = spark.createDataFrame(rows, "userid string, brand_cd string, staytime_ratio double")
     rset = spark.createDataFrame([(b,) for b in restricted], "brd_id string")
