@@ -1,8 +1,9 @@
 """Visits: a device's views, cut wherever `gap` passes without one.
 
 A device can hold a tenth of all views, so no step sorts all views of a device. They are
-first cut within each day; only the resulting stretches, at most a few dozen per device and
-day, are then put in order to join those that go on past midnight.
+first cut within each day, after one shuffle by device and day. A stretch that neither starts
+nor ends near midnight is a whole visit; only the others, at most two per device and day
+unless the gap is many hours, are then put in order to join those that go on past midnight.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brand_affinity.functions.columns import dwell, sum_or_zero
+from brand_affinity.functions.columns import dwell
 
 
 def _starts(rows: DataFrame, keys: list[str], start: str, end: str, gap: int, name: str) -> DataFrame:
@@ -30,12 +31,21 @@ def view_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     rows = views.where(F.col("pcid").isNotNull() & F.col("view_ts").isNotNull()).select(
         F.col("pcid").cast("string").alias("pcid"), F.unix_micros(F.col("view_ts").cast("timestamp")).alias("at"), "itemid", dwell("staytime").alias("staytime")
     )
-    moments = rows.groupBy("pcid", "at", "itemid").agg(F.count(F.lit(1)).alias("n"), F.sum("staytime").alias("dwell"))
-    cut = _starts(moments.withColumn("day", F.floor(F.col("at") / day)), ["pcid", "day"], "at", "at", gap, "stretch")
-    by_item = cut.groupBy("pcid", "stretch", "itemid").agg(F.max("at").alias("last"), F.sum("n").alias("n"), F.sum("dwell").alias("dwell"))
-    stretches = by_item.groupBy("pcid", "stretch").agg(F.max("last").alias("last"))
-    visits = _starts(stretches, ["pcid"], "stretch", "last", gap, "start").select("pcid", "stretch", "start")
-    found = by_item.join(visits, ["pcid", "stretch"]).groupBy("pcid", "start", "itemid").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("dwell").alias("dwell"))
-    return found.groupBy("pcid", "start").agg(
-        F.max("last").alias("last"), F.sum("n").alias("views"), F.count("itemid").alias("items"), sum_or_zero("dwell").alias("dwell")
-    ).select("pcid", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "views", "items", "dwell")
+    days = rows.withColumn("day", F.floor(F.col("at") / day))
+    cut = _starts(days, ["pcid", "day"], "at", "at", gap, "stretch")
+    stretches = cut.groupBy("pcid", "day", "stretch").agg(
+        F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("staytime").alias("dwell"), F.collect_set("itemid").alias("products")
+    )
+    midnight = F.col("day") * day
+    near_midnight = (F.col("stretch") - midnight < gap) | (midnight + day - F.col("last") < gap)
+    whole = stretches.where(~near_midnight).select("pcid", F.col("stretch").alias("start"), "last", "n", F.size("products").cast("long").alias("items"), "dwell")
+    parts = _starts(stretches.where(near_midnight), ["pcid"], "stretch", "last", gap, "start")
+    # The products of a long visit are too many for one row: they are told apart as rows.
+    sums = parts.select("pcid", "start", F.lit(None).cast("long").alias("itemid"), "last", "n", "dwell")
+    products = parts.select("pcid", "start", F.explode("products").alias("itemid"), *[F.lit(None).alias(c) for c in ("last", "n", "dwell")])
+    joined = sums.unionByName(products).groupBy("pcid", "start", "itemid").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("dwell").alias("dwell"))
+    joined = joined.groupBy("pcid", "start").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.count("itemid").alias("items"), F.sum("dwell").alias("dwell"))
+    return whole.unionByName(joined).select(
+        "pcid", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+        F.col("n").alias("views"), "items", F.coalesce("dwell", F.lit(0.0)).alias("dwell"),
+    )

@@ -49,6 +49,23 @@ def test_visits_equal_a_plain_loop(spark):
     assert sessions.view_sessions(spark.createDataFrame([], VIEWS)).count() == 0
 
 
+@pytest.mark.parametrize("minutes", [1, 600, 3000])
+def test_visits_with_short_and_long_gaps(spark, minutes):
+    r, start = np.random.default_rng(3), datetime(2026, 9, 30)
+    rows = [(f"d{r.integers(4)}", int(r.integers(9)), 1.0, start + timedelta(seconds=30 * int(r.integers(40000)))) for _ in range(300)]
+    rows += [("m", 1, 1.0, start + timedelta(days=1, seconds=s)) for s in (-60, -30, 0, 59, 119)]
+    aware = spark.createDataFrame([(*row[:3], row[3].replace(tzinfo=timezone.utc)) for row in rows], VIEWS)
+    assert rows_of(sessions.view_sessions(aware, minutes)) == plain_sessions(rows, timedelta(minutes=minutes))
+
+
+def test_views_are_shuffled_once(spark):
+    """Views are the largest table. Later shuffles move stretches near midnight only, so the plan has few that differ."""
+    plan = sessions.view_sessions(spark.createDataFrame([("a", 1, 1.0, datetime(2026, 9, 30))], VIEWS))._jdf.queryExecution().executedPlan().toString()
+    moved = {line.split("hashpartitioning(")[1].split(", 4)")[0] for line in plan.splitlines() if "Exchange hashpartitioning" in line}
+    columns = [[c.split("#")[0] for c in m.split(", ")] for m in moved]
+    assert ["pcid", "day"] in columns and all("at" not in c and "stretch" not in c for c in columns)
+
+
 def test_streamed_views_give_the_same_visits(spark, sf0001, tmp_path):
     views = spark.read.parquet(f"{sf0001}/user_item_view.parquet")
     views.repartition(4, "itemid").write.parquet(str(tmp_path / "user_item_view.parquet"))  # days and devices spread over all files
