@@ -1,6 +1,9 @@
 """Audiences, new devices and the backtest: plain loops on made-up ids, and the sample tables."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from brand_affinity import JobParams
@@ -38,6 +41,20 @@ def test_audience_equals_a_plain_ranking(spark, rated, monkeypatch, n, at_once):
     assert unexposed and sorted(map(tuple, audience.brand_audience(devices, model, flagged, restricted, n, 1000).collect())) == want
 
 
+def test_waiting_entries_of_a_task_are_numbers(monkeypatch):
+    """Millions of entries wait in a task; ids as text would take several times their memory."""
+    r, seen, keep = np.random.default_rng(1), [], audience._keep_best
+    monkeypatch.setattr(audience, "_keep_best", lambda rows, n: seen.append(rows) or keep(rows, n))
+    monkeypatch.setattr(audience, "WAITING_ENTRIES", 10)
+    brands = np.array(["A", "B"], dtype=object)
+    block = {"brands": brands, "q": np.ones((2, 1)), "restricted": np.zeros(2, dtype=bool), "least": np.full(2, np.nan)}
+    devices = pd.DataFrame({"userid": [f"u{i:02d}" for i in range(30)], "p": [[float(p)] for p in r.random(30)], "rated_brands": [[]] * 30, "rated_scores": [[]] * 30, "unexposed": False})
+    found = pd.concat(audience._task(SimpleNamespace(value=block), 1, 4)(iter([devices[:10], devices[10:20], devices[20:]])))
+    best = sorted(devices["userid"], key=lambda u: (-round(devices["p"][int(u[1:])][0], 3), u))[:4]
+    assert [list(found["userid"][found["brand_cd"] == b]) for b in brands] == [best, best]
+    assert len(seen) > 1 and not any(kind == object for rows in seen for kind in rows.dtypes)
+
+
 def test_equal_scores_go_to_the_smaller_device(spark):
     ratings = nmf.prepare_ratings(spark.createDataFrame([(u, "A", 1.0) for u in ("é", "z", "a", "Z", "10", "9")], RATINGS))
     none = spark.createDataFrame([("R",)], "brd_id string")
