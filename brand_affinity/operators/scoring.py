@@ -8,7 +8,8 @@ largest dataset of the job; instead each task takes a batch of device rows
 (factor vector, rated brands and shares, exposure flag) and scores it
 against the brand factors as one dense matrix product in NumPy, keeping only
 what the caller asks for: the k best per device, the final lists, the tie
-report, or, for the grid reports, every cell.
+report, or, for the grid reports, every cell. Grid cells leave a task as
+one row of numbers per device; Spark makes the rows of single cells from them.
 
 The brand factors reach the tasks in blocks of bounded size, each a Spark
 broadcast. Every block is scored on its own and gives its k best per device; a
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -34,7 +36,7 @@ from pyspark import cloudpickle
 # them without this package being installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-GRID_SCHEMA = "userid string, brand_cd string, est double, score double, observed boolean"
+GRID_SCHEMA = "userid string, est array<double>, score array<double>, observed array<boolean>"
 RANKED_SCHEMA = (
     "userid string, rank int, brand_cd string, score double, observed boolean, "
     "restricted boolean, unexposed boolean"
@@ -42,6 +44,8 @@ RANKED_SCHEMA = (
 BEST_SCORES_SCHEMA = "userid string, score double, n bigint"
 
 _CELL_BUDGET = 2_000_000
+#: Cells computed together, few enough to stay in a core's cache.
+_CACHED_CELLS = 32_768
 #: Bytes of brand ids and factors that one broadcast may hold.
 _BLOCK_BYTES = 64_000_000
 
@@ -93,9 +97,13 @@ def score_chunk(pdf: pd.DataFrame, block: dict, n_factors: int):
     c = len(pdf)
     p = np.array(pdf["p"].tolist(), dtype=np.float64).reshape(c, n_factors)
     est = np.zeros((c, m), dtype=np.float64)
-    for f in range(n_factors):
-        est += p[:, f : f + 1] * q[None, :, f]
-    est = np.clip(est, 0.0, 1.0)
+    factors = np.ascontiguousarray(q.T)
+    step = max(1, _CACHED_CELLS // max(1, m))
+    for start in range(0, c, step):
+        part = est[start : start + step]
+        for f in range(n_factors):
+            part += p[start : start + step, f : f + 1] * factors[f]
+        np.clip(part, 0.0, 1.0, out=part)
     score = est.copy()
     observed = np.zeros((c, m), dtype=bool)
     lens = np.fromiter((len(x) for x in pdf["rated_brands"]), dtype=np.int64, count=c)
@@ -121,6 +129,34 @@ def rounded(score: np.ndarray) -> np.ndarray:
     return np.rint(score * 1000.0) / 1000.0
 
 
+def best_columns(shown: np.ndarray, k: int) -> np.ndarray:
+    """Per row the columns of its k highest values, highest first, ties to the smaller column."""
+    c, m = shown.shape
+    last = np.partition(shown, m - k, axis=1)[:, m - k]
+    row, col = np.nonzero(shown >= last[:, None])
+    order = np.lexsort((col, -shown[row, col], row))
+    first = np.searchsorted(row, np.arange(c))
+    return col[order][first[:, None] + np.arange(k)]
+
+
+def _lists(cells: np.ndarray) -> pa.Array:
+    """An Arrow list for each row of `cells`."""
+    c, m = cells.shape
+    return pa.ListArray.from_arrays(np.arange(c + 1, dtype=np.int32) * np.int32(m), pa.array(cells.ravel()))
+
+
+def _make_grid(bc, n_factors: int):
+    def run(batches):
+        block = bc.value
+        m = len(block["brands"])
+        for batch in batches:
+            for pdf in device_batches(batch.to_pandas(), m):
+                cells = [_lists(x) for x in score_chunk(pdf, block, n_factors)]
+                yield pa.RecordBatch.from_arrays([pa.array(pdf["userid"], pa.string()), *cells], ["userid", "est", "score", "observed"])
+
+    return run
+
+
 def _make_scorer(bc, n_factors: int, mode: str, k: int):
     def run(iterator):
         block = bc.value
@@ -131,31 +167,20 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
             for pdf in device_batches(whole, m):
                 if len(pdf) == 0 or m == 0:
                     continue
-                est, score, observed = score_chunk(pdf, block, n_factors)
+                _, score, observed = score_chunk(pdf, block, n_factors)
                 users = pdf["userid"].to_numpy(dtype=object)
-                if mode == "grid":
-                    yield pd.DataFrame(
-                        {
-                            "userid": np.repeat(users, m),
-                            "brand_cd": np.tile(brands, len(pdf)),
-                            "est": est.ravel(),
-                            "score": score.ravel(),
-                            "observed": observed.ravel(),
-                        }
-                    )
-                    continue
                 shown = rounded(score)
-                order = np.argsort(-shown, axis=1, kind="stable")
-                kk = min(k, m)
-                top = order[:, :kk]
-                top_scores = np.take_along_axis(shown, top, axis=1)
                 if mode == "best scores":
                     # All scores down to the (k + 1)-th best, with how often each occurs.
-                    last = np.take_along_axis(shown, order[:, min(k, m - 1)][:, None], axis=1)
+                    at = m - 1 - min(k, m - 1)
+                    last = np.partition(shown, at, axis=1)[:, at : at + 1]
                     row, col = np.nonzero(shown >= last)
                     best = pd.DataFrame({"userid": users[row], "score": shown[row, col]})
                     yield best.groupby(["userid", "score"], as_index=False).size().rename(columns={"size": "n"})
                     continue
+                kk = min(k, m)
+                top = best_columns(shown, kk)
+                top_scores = np.take_along_axis(shown, top, axis=1)
                 unexposed = pdf["unexposed"].to_numpy(dtype=bool)
                 top_obs = np.take_along_axis(observed, top, axis=1)
                 top_restricted = restricted[top]
@@ -176,7 +201,7 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
 
 def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode: str, k: int, max_rows: int) -> DataFrame:
     """What `mode` asks for, from every block of brands."""
-    schema = {"grid": GRID_SCHEMA, "ranked": RANKED_SCHEMA, "best scores": BEST_SCORES_SCHEMA}[mode]
+    schema = {"ranked": RANKED_SCHEMA, "best scores": BEST_SCORES_SCHEMA}[mode]
     out = None
     for block in brand_blocks(model, restricted, max_rows):
         shared = devices.sparkSession.sparkContext.broadcast(block)
@@ -187,7 +212,15 @@ def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode:
 
 def score_grid(devices: DataFrame, model: FactorModel, restricted: DataFrame, max_rows: int) -> DataFrame:
     """Every device x brand cell: est (clipped prediction), score and observed."""
-    return _apply(devices, model, restricted, "grid", 0, max_rows)
+    spark, out = devices.sparkSession, None
+    for block in brand_blocks(model, restricted, max_rows):
+        shared = spark.sparkContext.broadcast(block)
+        names = F.broadcast(spark.createDataFrame(list(enumerate(block["brands"].tolist())), "at int, brand_cd string"))
+        scored = devices.select("userid", "p", "rated_brands", "rated_scores").mapInArrow(_make_grid(shared, model.n_factors), GRID_SCHEMA)
+        cells = scored.select("userid", "score", "observed", F.posexplode("est").alias("at", "est")).join(names, "at")
+        cells = cells.select("userid", "brand_cd", "est", F.get("score", "at").alias("score"), F.get("observed", "at").alias("observed"))
+        out = cells if out is None else out.unionByName(cells)
+    return out
 
 
 def rank_brands(

@@ -1,5 +1,9 @@
 """One multiplicative update, and scoring with hand-made factors (made-up ids)."""
 
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +151,17 @@ def test_cut_ties_count_brands_of_all_blocks(spark):
         assert ties(2, rows) == [("u1", 0.5, 3, 1)]
         assert ties(3, rows) == [("u1", 0.5, 3, 2), ("u2", 0.5, 3, 1)]
         assert ties(5, rows) == [] and ties(6, rows) == [] and ties(9, rows) == []
+
+
+def test_grid_cells_leave_a_task_as_one_row_per_device():
+    block = {"brands": np.array(["A", "B", "C"], dtype=object), "q": np.array([[0.5], [2.0], [0.0]])}
+    devices = pa.RecordBatch.from_pylist([{"userid": f"u{i}", "p": [1.0], "rated_brands": ["C"], "rated_scores": [0.25]} for i in range(4)])
+    (out,) = scoring._make_grid(SimpleNamespace(value=block), 1)([devices])
+    assert out.num_rows == 4
+    assert out.to_pylist()[3] == {"userid": "u3", "est": [0.5, 1.0, 0.0], "score": [0.5, 1.0, 0.25], "observed": [False, False, True]}
+
+
+def test_best_columns_put_ties_in_column_order():
+    shown = np.random.default_rng(1).integers(0, 6, (50, 40)) / 5
+    for k in (1, 7, 40):
+        assert (scoring.best_columns(shown, k) == np.argsort(-shown, axis=1, kind="stable")[:, :k]).all()
