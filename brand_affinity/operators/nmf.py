@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,10 @@ from brand_affinity.session import RunTables, checkpoint, checkpoint_root, stati
 
 #: Bytes that a task may hold of the models' brand factors and their sums.
 _BRAND_BYTES = 128_000_000
-#: Ratings per task of an epoch, and epochs from one checkpoint to the next.
-_TASK_RATINGS, _EPOCHS_KEPT = 50_000, 10
+#: Fewest and most ratings per task of an epoch: each task hands on sums for every brand, however few its ratings.
+_TASK_RATINGS, _MOST_TASK_RATINGS = 50_000, 500_000
+#: Epochs from one checkpoint to the next.
+_EPOCHS_KEPT = 10
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -175,6 +178,11 @@ def fit_settings(
     return [model], [errors]
 
 
+def _tasks(ratings: int, cores: int) -> int:
+    """Tasks of an epoch: one for each core while that leaves each enough ratings, more where they would hold too many."""
+    return max(1, min(-(-ratings // _TASK_RATINGS), cores), -(-ratings // _MOST_TASK_RATINGS))
+
+
 def _fit_blocks(ratings, counts, settings, seed, track_error):
     spark = ratings.sparkSession
     checkpoint_root(spark)
@@ -189,14 +197,14 @@ def _fit_blocks(ratings, counts, settings, seed, track_error):
         .groupBy("userid")
         .agg(F.collect_list(F.struct("brand_cd", F.coalesce("staytime_ratio", F.lit(0.0)).alias("share"))).alias("rated"))
         .select("userid", "rated.brand_cd", "rated.share", init_factor_array(seed, "u", "userid", most))
-        .coalesce(max(1, -(-total // _TASK_RATINGS)))
+        .coalesce(_tasks(total, spark.sparkContext.defaultParallelism))
     )
     known, sizes = spark.sparkContext.broadcast(names), [f for f, _, _ in settings]
-    state = devices.rdd.mapPartitions(lambda rows: device_blocks.blocks(rows, known.value, sizes)).persist()
+    state = devices.rdd.mapPartitions(lambda rows: device_blocks.blocks(rows, known.value, sizes)).persist(StorageLevel.MEMORY_AND_DISK)
     errors: list[list[tuple[int, int, float]]] = [[] for _ in settings]
     for epoch in range(max((e for _, e, _ in settings), default=0)):
         regs = {m: reg for m, (_, epochs, reg) in enumerate(settings) if epoch < epochs}
-        before, state = state, state.mapPartitions(device_blocks.epoch(spark.sparkContext.broadcast(q), regs)).persist()
+        before, state = state, state.mapPartitions(device_blocks.epoch(spark.sparkContext.broadcast(q), regs)).persist(StorageLevel.MEMORY_AND_DISK)
         if (epoch + 1) % _EPOCHS_KEPT == 0:
             state.checkpoint()
         sums = state.mapPartitions(device_blocks.sums_of).reduceByKey(lambda a, b: a + b).collectAsMap()

@@ -153,6 +153,13 @@ def test_cut_ties_count_brands_of_all_blocks(spark):
         assert ties(5, rows) == [] and ties(6, rows) == [] and ties(9, rows) == []
 
 
+def test_an_epoch_takes_a_task_per_core_until_tasks_hold_too_much():
+    assert nmf._tasks(0, 12) == 1
+    assert nmf._tasks(120_000, 12) == 3
+    assert nmf._tasks(3_000_000, 12) == 12
+    assert nmf._tasks(36_000_000, 12) == 72
+
+
 def test_grid_cells_leave_a_task_as_one_row_per_device():
     block = {"brands": np.array(["A", "B", "C"], dtype=object), "q": np.array([[0.5], [2.0], [0.0]])}
     devices = pa.RecordBatch.from_pylist([{"userid": f"u{i}", "p": [1.0], "rated_brands": ["C"], "rated_scores": [0.25]} for i in range(4)])
