@@ -60,7 +60,7 @@ def prepare_ratings(ratings: DataFrame, partitions: int | None = None) -> DataFr
     """userid, brand_cd, staytime_ratio hash-partitioned by device and checkpointed."""
     spark = ratings.sparkSession
     n = partitions or _partitions(spark)
-    with static_partitioning(spark):
+    with static_partitioning(spark, n):
         return checkpoint(
             ratings.select("userid", "brand_cd", "staytime_ratio").repartition(n, "userid").sortWithinPartitions("userid")
         )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brand_affinity.operators.joins import checked_broadcast
-from brand_affinity.session import RunTables, checkpoint, static_partitioning
+from brand_affinity.session import RunTables, checkpoint, partitions_for, static_partitioning
 
 
 def _branded(events_col: str = "events") -> F.Column:
@@ -73,9 +73,9 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     their skewed partitions; only the partitioning by device is static.
     """
     spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = RunTables(spark, "edges")
     reduced, written = store.plain(edges)
+    n = partitions or partitions_for(spark, reduced.count())
     with static_partitioning(spark):
         out = checkpoint(reduced.repartition(n, "userid"))
     store.drop(written)
@@ -97,7 +97,7 @@ def core_edges(
     already come from `prepare_edges`.
     """
     current = edges if prepared else prepare_edges(edges)
-    with static_partitioning(edges.sparkSession):
+    with static_partitioning(edges.sparkSession, current.rdd.getNumPartitions()):
         return _core_edges(current, min_brand_events, min_user_events, max_broadcast_rows, with_stats)
 
 

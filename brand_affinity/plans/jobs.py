@@ -245,7 +245,7 @@ def nmf_training_error(spark, source_dir, params=None) -> DataFrame:
 def _split_ratings(run: BrandPreferenceRun, share: float) -> tuple[DataFrame, DataFrame]:
     """The ratings with their split, 'test' for a share of them; and those of 'train', ready to fit."""
     rated = run.ratings.withColumn("split", F.when(held_out(run.params.seed, share), "test").otherwise("train"))
-    return rated, nmf.prepare_ratings(rated.where("split = 'train'"))
+    return rated, nmf.prepare_ratings(rated.where("split = 'train'"), run.partitions)
 
 
 def brand_preference_holdout(spark, source_dir, params=None, share: float = 0.2) -> DataFrame:
@@ -279,7 +279,7 @@ def cohort_nmf_fit(spark, source_dir, params=None) -> DataFrame:
         if cohort == "all":
             model = run.model
         else:
-            part = nmf.prepare_ratings(split.where(F.col("cohort") == cohort).drop("cohort"))
+            part = nmf.prepare_ratings(split.where(F.col("cohort") == cohort).drop("cohort"), run.partitions)
             if part.isEmpty():
                 continue
             model = run.fit(part)[0]
@@ -400,7 +400,7 @@ def cohort_brand_preference(
     for cohort, want in (("unexposed", False), ("exposed", True)):
         users = exposed.where(F.col("exposed") == F.lit(want)).select("userid")
         part_flagged = flagged.join(users, "userid", "left_semi")
-        part = nmf.prepare_ratings(part_flagged)
+        part = nmf.prepare_ratings(part_flagged, run.partitions)
         if part.isEmpty():
             continue
         model = run.fit(part)[0]

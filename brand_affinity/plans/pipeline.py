@@ -63,6 +63,11 @@ class BrandPreferenceRun:
     def core(self) -> DataFrame:
         return self._core_and_stats[0]
 
+    @property
+    def partitions(self) -> int:
+        """Partitions that the core is kept in; its ratings need no more."""
+        return self.core.rdd.getNumPartitions()
+
     @property
     def round_stats(self):
         return self._core_and_stats[1]
@@ -84,7 +89,7 @@ class BrandPreferenceRun:
     def ratings(self) -> DataFrame:
         core = self.decayed_core if self.decay else self.core
         positive = ratings.positive_ratings(ratings.dwell_share(core))
-        return nmf.prepare_ratings(positive)
+        return nmf.prepare_ratings(positive, self.partitions)
 
     @cached_property
     def restricted(self) -> DataFrame:

@@ -127,8 +127,17 @@ class RunTables:
         remove_own_folder(self.spark, path)
 
 
+#: Rows of reduced events or ratings that make a task worth starting.
+TASK_ROWS = 50_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for `rows` rows: the session's shuffle partitions, or fewer where those would be nearly empty."""
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS)))
+
+
 @contextmanager
-def static_partitioning(spark):
+def static_partitioning(spark, partitions: int | None = None):
     """Plan without adaptive execution inside an iterative loop.
 
     A checkpoint keeps the hash partitioning of the plan it materializes only
@@ -137,15 +146,20 @@ def static_partitioning(spark):
     loops the partition counts are fixed explicitly, so adaptive planning has
     nothing to add there, and switching it off lets every iteration reuse the
     device partitioning of its input instead of shuffling it again.
-    The previous setting is restored on exit.
+    `partitions` also sets how many partitions a shuffle makes.
+    The previous settings are restored on exit.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

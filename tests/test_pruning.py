@@ -42,3 +42,10 @@ def test_density_is_null_when_empty(spark):
     empty = _edges(spark, [])
     s = pruning.interaction_stats(empty).first()
     assert s.events == 0 and s.density is None
+
+
+def test_few_edges_are_kept_in_few_partitions(spark):
+    edges = spark.createDataFrame([(f"u{i}", "A", 9, 1.0) for i in range(20)], "userid string, brand_cd string, events long, dwell double")
+    core, _ = pruning.core_edges(edges, 1, 1)
+    assert core.count() == 20 and core.rdd.getNumPartitions() == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
