@@ -28,9 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brand_affinity.llm.tables import Tables
+from brand_affinity.operators.joins import checked_broadcast
 
 SHORTEST, SHORTEST_GIVEN = 8, 4
 MAX_LABELLED = 20_000
+#: Documents whose secrets may be broadcast.
+MAX_BROADCAST_DOCS = 1_000_000
 #: Words that identifiers, file names and placeholders are made of.
 DICTIONARY = (
     "account address admin alpha array article author backup beta block board build cache chapter class client code color column config content "
@@ -160,8 +163,12 @@ def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
 
 
 def redact(documents: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """`documents` with every secret of their own replaced by `mark`; `secrets` has (doc id, finding)."""
+    """`documents` with every secret of their own replaced by `mark`; `secrets` has (doc id, finding).
+
+    Few documents hold secrets. While these fit a broadcast, the texts stay where they are.
+    """
     own = secrets.groupBy(F.col(id_col).alias("secret_doc")).agg(F.collect_set("finding").alias("secret_findings"))
+    own, _ = checked_broadcast(own, MAX_BROADCAST_DOCS)
     longest_first = F.array_sort("secret_findings", lambda a, b: F.length(b) - F.length(a))
     text = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col(text_col), lambda t, s: F.replace(t, s, F.lit(mark)))
     return documents.join(own, F.col(id_col) == F.col("secret_doc"), "left").withColumn(text_col, text).drop("secret_doc", "secret_findings")
