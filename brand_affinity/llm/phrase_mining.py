@@ -10,7 +10,8 @@ keep a counter for each phrase that occurs once. Two passes avoid that:
    at zero leave. The sum of these amounts stays below the threshold, so every phrase that
    reaches the threshold survives. The survivors are marked in a bit filter of fixed size.
 2. The texts are read again, and the phrases that pass the filter counted exactly, by their
-   words. A phrase that passes by chance fails the threshold here.
+   words. A task hands on its counts in packets, one for each part, and each part adds up its
+   packets. A phrase that passes the filter by chance fails the threshold here.
 
 Counts are kept per language; a missing language is 'und', a missing text has no words.
 Repeated texts count each time.
@@ -23,6 +24,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,8 +173,15 @@ def _written(words: Words, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw)])
 
 
-def _exact_counts(shared, longest: int):
-    """(lang, size, phrase, n) of phrases that pass the filter, and the number of words as a phrase of size 0."""
+def _packet(counts: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, counts.schema) as stream:
+        stream.write_batch(counts)
+    return sink.getvalue().to_pybytes()
+
+
+def _exact_counts(shared, part_bits: int, longest: int):
+    """(part, counts): packets of (lang, size, phrase, n) for phrases that pass the filter, and the number of words as a phrase of size 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, hashed = np.frombuffer(shared.value, np.uint8), RangeHash()
@@ -182,9 +191,13 @@ def _exact_counts(shared, longest: int):
         names = ["lang", "size", "phrase", "n"]
 
         def told() -> pa.RecordBatch:
-            order = np.argsort(places)
             text = pa.concat_arrays(texts).cast(pa.string())
-            return pa.record_batch([pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), text, pa.array(counts[order])], names)
+            by_key = [x.take(pa.array(places)) for x in (pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), text)]
+            rows = pa.record_batch([*by_key, pa.array(counts)], names)
+            part = (keys >> np.uint64(64 - part_bits)).astype(np.int32) if part_bits else np.zeros(len(keys), np.int32)
+            at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            packets = [_packet(rows.slice(a, b - a)) for a, b in zip(at.tolist(), [*at[1:].tolist(), len(part)])]
+            return pa.record_batch([pa.array(part[at]), pa.array(packets, pa.binary())], ["part", "counts"])
 
         for words, text_langs, seeds in _texts(batches, hashed):
             for lang, n in zip(text_langs, np.diff(words.offsets).tolist()):
@@ -218,7 +231,38 @@ def _exact_counts(shared, longest: int):
                 texts, langs, sizes, held = [], [], [], 0
         if texts:
             yield told()
-        yield pa.record_batch([pa.array(list(n_words), pa.string()), pa.array([0] * len(n_words), pa.int32()), pa.array([None] * len(n_words), pa.string()), pa.array(list(n_words.values()), pa.int64())], names)
+        totals = pa.record_batch([pa.array(list(n_words), pa.string()), pa.array([0] * len(n_words), pa.int32()), pa.array([None] * len(n_words), pa.string()), pa.array(list(n_words.values()), pa.int64())], names)
+        yield pa.record_batch([pa.array([0], pa.int32()), pa.array([_packet(totals)], pa.binary())], ["part", "counts"])
+
+    return run
+
+
+def _added_up(threshold: int):
+    """(lang, size, phrase, n) of phrases with enough occurrences, from packets in order of their part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merged(tables: list[pa.Table]) -> pa.Table:
+            sums = pa.concat_tables(tables).group_by(["lang", "size", "phrase"], use_threads=False).aggregate([("n", "sum")])
+            return sums.select(["lang", "size", "phrase", "n_sum"]).rename_columns(["lang", "size", "phrase", "n"])
+
+        def enough(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+            sums = merged(tables)
+            return sums.filter((pc.field("size") == 0) | (pc.field("n") >= threshold)).to_batches()
+
+        now, waiting, held = None, [], 0
+        for batch in batches:
+            for part, packet in zip(batch["part"].to_pylist(), batch["counts"]):
+                if part != now:
+                    if waiting:
+                        yield from enough(waiting)
+                    now, waiting, held = part, [], 0
+                waiting.append(pa.ipc.open_stream(packet.as_buffer()).read_all())
+                held += waiting[-1].num_rows
+                if held > MOST_KEPT + 2 * waiting[0].num_rows:
+                    waiting = [merged(waiting)]
+                    held = waiting[0].num_rows
+        if waiting:
+            yield from enough(waiting)
 
     return run
 
@@ -231,15 +275,14 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, threshold: in
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_bits = min(FILTER_BITS - 3, ceil(log2(max(tasks, size / PART_BYTES, 1))))
     counted = texts.mapInArrow(_hash_counts(part_bits, longest), "part int, keys binary, counts binary")
-    dealt = counted.repartition(min(1 << part_bits, max(tasks, ceil(size / PART_BYTES))), "part").sortWithinPartitions("part")
+    by_part = lambda rows: rows.repartition(min(1 << part_bits, max(tasks, ceil(size / PART_BYTES))), "part").sortWithinPartitions("part")
     marks = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     width = len(marks) >> part_bits
-    for row in dealt.mapInArrow(_marked(part_bits, threshold), "part int, marks binary").toLocalIterator():  # as many bytes as the filter has
+    for row in by_part(counted).mapInArrow(_marked(part_bits, threshold), "part int, marks binary").toLocalIterator():  # as many bytes as the filter has
         marks[row.part * width : (row.part + 1) * width] = np.frombuffer(row.marks, np.uint8)
     shared = spark.sparkContext.broadcast(marks.tobytes())
-    exact = texts.mapInArrow(_exact_counts(shared, longest), "lang string, size int, phrase string, n bigint")
-    found = exact.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= threshold))
-    found = Tables(spark, "phrases").save(found)
+    exact = texts.mapInArrow(_exact_counts(shared, part_bits, longest), "part int, counts binary")
+    found = Tables(spark, "phrases").save(by_part(exact).mapInArrow(_added_up(threshold), "lang string, size int, phrase string, n bigint"))
     shared.unpersist()
     return found
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brand_affinity.llm import phrase_mining
@@ -87,3 +88,13 @@ def test_every_frequent_phrase_has_its_exact_count(spark):
     documents = spark.createDataFrame([(1, "en", "a b a b a", "", "")] * 2, SCHEMA)
     rows = {r.phrase: r.n for r in frequent_phrases(documents, threshold=4).collect()}
     assert rows == {None: 10, "a": 6, "b": 4, "a b": 4, "b a": 4, "a b a": 4}
+
+
+def test_a_task_hands_on_packets_not_a_row_for_each_phrase(spark):
+    texts = [" ".join(f"w{i}" for i in range(500))] * 3
+    marks = spark.sparkContext.broadcast(b"\xff" * (1 << (phrase_mining.FILTER_BITS - 3)))
+    batch = pa.record_batch([pa.array(["en"] * 3), pa.array(texts)], ["lang", "text"])
+    packets = pa.Table.from_batches(phrase_mining._exact_counts(marks, 2, 4)(iter([batch]))).sort_by("part")
+    assert packets.num_rows <= 5
+    found = pa.Table.from_batches(phrase_mining._added_up(3)(iter(packets.to_batches())))
+    assert found.num_rows == 1 + 500 + 499 + 498 + 497 and sorted(set(found["n"].to_pylist())) == [3, 1500]
