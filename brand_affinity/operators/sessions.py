@@ -31,21 +31,22 @@ def view_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     rows = views.where(F.col("pcid").isNotNull() & F.col("view_ts").isNotNull()).select(
         F.col("pcid").cast("string").alias("pcid"), F.unix_micros(F.col("view_ts").cast("timestamp")).alias("at"), "itemid", dwell("staytime").alias("staytime")
     )
-    days = rows.withColumn("day", F.floor(F.col("at") / day))
+    # Whole visits and parts read the same columns and rows of `days`, so that Spark shuffles the views once for both.
+    days = rows.withColumn("day", F.floor(F.col("at") / day)).where("day IS NOT NULL")
     cut = _starts(days, ["pcid", "day"], "at", "at", gap, "stretch")
     stretches = cut.groupBy("pcid", "day", "stretch").agg(
         F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("staytime").alias("dwell"), F.collect_set("itemid").alias("products")
     )
     midnight = F.col("day") * day
     near_midnight = (F.col("stretch") - midnight < gap) | (midnight + day - F.col("last") < gap)
-    whole = stretches.where(~near_midnight).select("pcid", F.col("stretch").alias("start"), "last", "n", F.size("products").cast("long").alias("items"), "dwell")
+    whole = stretches.where(~near_midnight).select(F.col("pcid").alias("device"), F.col("stretch").alias("start"), "last", "n", F.size("products").cast("long").alias("items"), "dwell")
     parts = _starts(stretches.where(near_midnight), ["pcid"], "stretch", "last", gap, "start")
-    # The products of a long visit are too many for one row: they are told apart as rows.
-    sums = parts.select("pcid", "start", F.lit(None).cast("long").alias("itemid"), "last", "n", "dwell")
-    products = parts.select("pcid", "start", F.explode("products").alias("itemid"), *[F.lit(None).alias(c) for c in ("last", "n", "dwell")])
-    joined = sums.unionByName(products).groupBy("pcid", "start", "itemid").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("dwell").alias("dwell"))
+    # The products of a long visit are too many for one row: they are told apart as rows, the first of which has the sums.
+    products = parts.select("pcid", "start", F.posexplode_outer("products").alias("place", "itemid"), "last", "n", "dwell")
+    once = [F.when(F.coalesce("place", F.lit(0)) == 0, F.col(c)).alias(c) for c in ("last", "n", "dwell")]
+    joined = products.select("pcid", "start", "itemid", *once).groupBy("pcid", "start", "itemid").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("dwell").alias("dwell"))
     joined = joined.groupBy("pcid", "start").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.count("itemid").alias("items"), F.sum("dwell").alias("dwell"))
-    return whole.unionByName(joined).select(
-        "pcid", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+    return whole.unionByName(joined.withColumnRenamed("pcid", "device")).select(
+        F.col("device").alias("pcid"), F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
         F.col("n").alias("views"), "items", F.coalesce("dwell", F.lit(0.0)).alias("dwell"),
     )

@@ -49,6 +49,15 @@ def test_visits_equal_a_plain_loop(spark):
     assert sessions.view_sessions(spark.createDataFrame([], VIEWS)).count() == 0
 
 
+def test_visits_shuffle_the_views_once(spark, tmp_path):
+    at = datetime(2026, 9, 30, 23, 50, tzinfo=timezone.utc)
+    spark.createDataFrame([("a", 1, 1.0, at), ("a", 2, 1.0, at + timedelta(minutes=20)), ("b", 1, 1.0, at - timedelta(hours=9))], VIEWS).write.parquet(f"{tmp_path}/views")
+    found = sessions.view_sessions(spark.read.parquet(f"{tmp_path}/views"))
+    assert len(found.collect()) == 2
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("minutes", [1, 600, 3000])
 def test_visits_with_short_and_long_gaps(spark, minutes):
     r, start = np.random.default_rng(3), datetime(2026, 9, 30)
