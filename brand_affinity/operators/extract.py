@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from brand_affinity.config import JobParams
 from brand_affinity.functions.columns import dwell, id_text
 from brand_affinity.functions.dates import age_days, window_bounds
-from brand_affinity.operators.joins import dimension_join
+from brand_affinity.operators.joins import checked_broadcast, dimension_join
 from brand_affinity.sources.tables import SourceTables
 
 EVENT_COLUMNS = ["dt", "userid", "brand_cd", "staytime"]
@@ -197,22 +197,22 @@ def member_brand_edges(
     typed = views.where(F.col("pcid").isNotNull() & F.col("itemid").isNotNull()).select(
         F.col("pcid").cast("string").alias("pcid"),
         id_text(views, "itemid").alias("itemid"),
-        stay.alias("staytime"),
+        F.lit(1).alias("n"),
+        stay.alias("dwell"),
     )
-    per_item = typed.groupBy("pcid", "itemid").agg(F.count(F.lit(1)).alias("n"), F.sum("staytime").alias("dwell"))
-    links = device_links(tables.device_map, tables.members)
-    brands = product_brand_lists(tables.products)
-    on_members = dimension_join(per_item, links, "pcid", max_broadcast_rows=params.max_broadcast_rows, keys_from=typed)
-    with_brand = dimension_join(on_members, brands, "itemid", max_broadcast_rows=params.max_broadcast_rows, keys_from=typed)
+    links, few_devices = checked_broadcast(device_links(tables.device_map, tables.members), params.max_broadcast_rows)
+    brands, few_products = checked_broadcast(product_brand_lists(tables.products), params.max_broadcast_rows)
+    # Member devices that fit a broadcast let the views of all others leave before anything is shuffled.
+    rows = typed.join(links, "pcid") if few_devices else typed
+    if not (few_devices and few_products):
+        rows = rows.groupBy("pcid", "itemid", *(["links"] if few_devices else [])).agg(F.sum("n").alias("n"), F.sum("dwell").alias("dwell"))
+    if not few_devices:
+        rows = dimension_join(rows, links, "pcid", max_broadcast_rows=0, keys_from=typed)
+    with_brand = rows.join(brands, "itemid") if few_products else dimension_join(rows, brands, "itemid", max_broadcast_rows=0, keys_from=typed)
     return (
-        with_brand.select(
-            F.col("pcid").alias("userid"),
-            F.explode("brands").alias("b"),
-            (F.col("n") * F.col("links")).alias("n"),
-            (F.col("dwell") * F.col("links")).alias("dwell"),
-        )
+        with_brand.select(F.col("pcid").alias("userid"), F.explode("brands").alias("b"), "n", "dwell", "links")
         .groupBy("userid", F.col("b.brand_cd").alias("brand_cd"))
-        .agg(F.sum("n").alias("events"), F.sum("dwell").alias("dwell"))
+        .agg((F.sum("n") * F.max("links")).alias("events"), (F.sum("dwell") * F.max("links")).alias("dwell"))
     )
 
 

@@ -1,5 +1,7 @@
 """Hand-worked cases of the extraction joins; the ids are made up for the test."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from brand_affinity.config import JobParams
@@ -71,3 +73,18 @@ def test_empty_string_grade_counts_and_nan_dwell_becomes_null(spark):
 def test_restricted_brands_need_exact_codes(spark):
     t = _tables(spark, [], [], [], [], [("1", "X"), ("2", "X "), ("3", None), (None, "X"), ("1", "Y")])
     assert _rows(extract.restricted_brands(t.deals, ["X"])) == [("1",)]
+
+
+def test_views_of_other_devices_are_not_shuffled(spark):
+    t = _tables(
+        spark,
+        [("20200301", "d1", 1, 2.0, None), ("20200301", "d1", 2, 3.0, None), ("20200301", "other", 1, 5.0, None)],
+        [("d1", "m1"), ("d1", "m2"), ("other", "m3")], [("m1", "G"), ("m2", "G"), ("m3", None)],
+        [("1", "A", "N"), ("2", "A", "N"), ("2", None, "N")],
+    )
+    edges = extract.member_brand_edges(t, PARAMS)
+    assert sorted(map(tuple, edges.collect()), key=str) == [("d1", "A", 4, 10.0), ("d1", None, 2, 6.0)]
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(pcid#\d+, itemid", plan)
+    for broadcast in (1, 0):  # products, then neither side, too many to broadcast
+        assert sorted(map(tuple, extract.member_brand_edges(t, PARAMS.with_(max_broadcast_rows=broadcast)).collect()), key=str) == [("d1", "A", 4, 10.0), ("d1", None, 2, 6.0)]
