@@ -54,7 +54,7 @@ def prune_user_edges(edges: DataFrame, min_user_events: int) -> DataFrame:
 def prune_brand_edges(edges: DataFrame, min_brand_events: int, max_broadcast_rows: int) -> DataFrame:
     """One brand pass over edges: drop brands with fewer events; keep null brands."""
     rare = brand_event_counts(edges).where(F.col("events") < min_brand_events).select("brand_cd")
-    rare, _ = checked_broadcast(rare, max_broadcast_rows)
+    rare, _ = checked_broadcast(checkpoint(rare), max_broadcast_rows)  # counted once, for the check and the join
     return edges.join(rare, "brand_cd", "left_anti")
 
 
@@ -77,7 +77,7 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     reduced, written = store.plain(edges)
     n = partitions or partitions_for(spark, reduced.count())
     with static_partitioning(spark):
-        out = checkpoint(reduced.repartition(n, "userid"))
+        out = checkpoint(reduced.repartition(n, "userid").sortWithinPartitions("userid"))
     store.drop(written)
     return out
 
@@ -108,15 +108,11 @@ def _core_edges(current, min_brand_events, min_user_events, max_broadcast_rows,
     while True:
         r += 1
         users_pruned = prune_user_edges(current, min_user_events)
-        nxt = checkpoint(prune_brand_edges(users_pruned, min_brand_events, max_broadcast_rows))
-        new_count = nxt.count()
+        pruned = prune_brand_edges(users_pruned, min_brand_events, max_broadcast_rows)
+        nxt, s = checkpoint(pruned, lambda rows: _sizes(rows).first())
+        new_count = s["edges"]
         if with_stats:
-            s = nxt.agg(
-                F.coalesce(F.sum("events"), F.lit(0)).alias("rows"),
-                F.count_distinct("userid").alias("users"),
-                F.count_distinct("brand_cd").alias("brands"),
-            ).first()
-            stats.append(RoundStats(r, int(s["rows"]), int(s["users"]), int(s["brands"])))
+            stats.append(RoundStats(r, int(s["events"]), int(s["users"]), int(s["brands"])))
         current = nxt
         if new_count == count:
             break
@@ -129,15 +125,29 @@ def interaction_stats(edges: DataFrame) -> DataFrame:
 
     density = 100 x events / (users x brands), null when that product is 0.
     """
-    agg = edges.agg(
-        F.count_distinct("userid").alias("users"),
-        (
-            F.count_distinct("brand_cd")
-            + F.max(F.when(F.col("brand_cd").isNull(), F.lit(1)).otherwise(F.lit(0)))
-        ).alias("brands"),
-        F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("events"),
+    return _with_density(_sizes(edges).withColumn("brands", F.col("brands") + F.col("no_brand")))
+
+
+def _sizes(edges: DataFrame) -> DataFrame:
+    """users, brands, no_brand (1 if any brand is null), events and edges.
+
+    One pass: each device is counted at one of its edges, and only a row per brand is
+    shuffled where the edges are partitioned by device.
+    """
+    at = F.row_number().over(Window.partitionBy("userid").orderBy("userid"))
+    per_brand = edges.select("userid", "brand_cd", "events", at.alias("at")).groupBy("brand_cd").agg(
+        F.count_if((F.col("at") == 1) & F.col("userid").isNotNull()).alias("users"),
+        F.sum("events").alias("events"),
+        F.count(F.lit(1)).alias("edges"),
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return per_brand.agg(
+        total("users"),
+        F.count("brand_cd").alias("brands"),
+        F.count_if(F.col("brand_cd").isNull()).alias("no_brand"),
+        total("events"),
+        total("edges"),
     )
-    return _with_density(agg)
 
 
 def _with_density(agg: DataFrame) -> DataFrame:

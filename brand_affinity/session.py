@@ -83,17 +83,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def checkpoint(df):
+def checkpoint(df, look=None):
     """Materialize `df` into the shared checkpoint folder and cut its lineage.
 
-    The result keeps the hash partitioning of a statically planned `df`.
+    The result keeps the hash partitioning of a statically planned `df`. With `look`,
+    returns it and what `look` finds in the rows, which it reads while they are cached.
     """
     checkpoint_root(df.sparkSession)
     # Cached first, so writing the checkpoint reads the rows just computed
     # instead of running the plan a second time.
     df = df.persist()
     try:
-        return df.checkpoint(eager=True)
+        kept = df.checkpoint(eager=True)
+        return kept if look is None else (kept, look(df))
     finally:
         df.unpersist()
 

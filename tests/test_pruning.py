@@ -49,3 +49,9 @@ def test_few_edges_are_kept_in_few_partitions(spark):
     core, _ = pruning.core_edges(edges, 1, 1)
     assert core.count() == 20 and core.rdd.getNumPartitions() == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_counting_does_not_shuffle_the_devices(spark):
+    stats = pruning.interaction_stats(pruning.prepare_edges(_edges(spark, CASE), 3))
+    assert stats.first()["users"] == 6 and stats.first()["brands"] == 6
+    assert "hashpartitioning(userid" not in stats._jdf.queryExecution().executedPlan().toString()
