@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,8 +23,8 @@ BLOCK_RATINGS = 100_000
 _BRANDS_TOGETHER = 1024
 
 
-def blocks(rows: Iterable, brands: np.ndarray, sizes: list[int]) -> Iterator[dict]:
-    """Blocks from rows of (userid, rated brands, their shares, starting factors); `brands` is sorted.
+def blocks(rows: Iterable, sizes: list[int]) -> Iterator[dict]:
+    """Blocks from rows of (userid, numbers of its rated brands, their shares, starting factors).
 
     device, brand and share have a value per rating, factors an array (factor, device) per model.
     """
@@ -34,14 +35,14 @@ def blocks(rows: Iterable, brands: np.ndarray, sizes: list[int]) -> Iterator[dic
         return {
             "users": users,
             "device": np.repeat(np.arange(len(users), dtype=np.int32), [len(r) for r in rated]),
-            "brand": np.searchsorted(brands, np.concatenate([np.array(r, dtype=object) for r in rated])).astype(np.int32),
-            "share": np.concatenate([np.array(s, dtype=np.float64) for s in shares]),
+            "brand": np.fromiter(chain.from_iterable(rated), np.int32, n),
+            "share": np.fromiter(chain.from_iterable(shares), np.float64, n),
             "factors": [np.ascontiguousarray(start[:size]) for size in sizes],
         }
 
-    for userid, names, values, start in rows:
-        users.append(userid), rated.append(names), shares.append(values), starts.append(start)
-        n += len(names)
+    for userid, numbers, values, start in rows:
+        users.append(userid), rated.append(numbers), shares.append(values), starts.append(start)
+        n += len(numbers)
         if n >= BLOCK_RATINGS:
             yield block()
             users, rated, shares, starts, n = [], [], [], [], 0
@@ -57,19 +58,20 @@ def updated(old: np.ndarray, num: np.ndarray, den: np.ndarray, n_rated: np.ndarr
 
 def _step(block: dict, p: np.ndarray, q: np.ndarray, reg: float, sums: np.ndarray) -> tuple[np.ndarray, float]:
     """The devices' new factors and the squared error of the old; adds to the brands' `sums`."""
-    device, brand, share = block["device"], block["brand"], block["share"]
+    device, brand, share = block["device"].astype(np.intp), block["brand"].astype(np.intp), block["share"]
+    first = np.flatnonzero(np.diff(device, prepend=-1))  # every device has ratings, and they lie together
+    of_device, of_brand = p.take(device, axis=1), q.take(brand, axis=1)
     est = np.zeros(len(share))
-    for pf, qf in zip(p, q):
-        est += pf[device] * qf[brand]
+    for pf, qf in zip(of_device, of_brand):
+        est += pf * qf
     num, den = np.empty_like(p), np.empty_like(p)
-    for f, (pf, qf) in enumerate(zip(p, q)):
-        of_device, of_brand = pf[device], qf[brand]
-        num[f] = np.bincount(device, of_brand * share, p.shape[1])
-        den[f] = np.bincount(device, of_brand * est, p.shape[1])
-        sums[0, f] += np.bincount(brand, of_device * share, q.shape[1])
-        sums[1, f] += np.bincount(brand, of_device * est, q.shape[1])
+    for f, (pf, qf) in enumerate(zip(of_device, of_brand)):
+        num[f] = np.add.reduceat(qf * share, first)
+        den[f] = np.add.reduceat(qf * est, first)
+        sums[0, f] += np.bincount(brand, pf * share, q.shape[1])
+        sums[1, f] += np.bincount(brand, pf * est, q.shape[1])
     off = share - np.clip(est, 0.0, 1.0)
-    return updated(p, num, den, np.bincount(device, minlength=p.shape[1]), reg), float(off @ off)
+    return updated(p, num, den, np.diff(first, append=len(device)), reg), float(off @ off)
 
 
 def epoch(shared, regs: dict[int, float]):

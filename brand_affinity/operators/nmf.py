@@ -166,7 +166,7 @@ def fit_settings(
 ) -> tuple[list[FactorModel], list[list[tuple[int, int, float]]]]:
     """A model and its errors, as `nmf_fit` gives them, for each (factors, epochs, reg); one pass an epoch serves all."""
     counts = ratings.where("userid IS NOT NULL AND brand_cd IS NOT NULL").groupBy("brand_cd").agg(F.count(F.lit(1)).alias("n_rated"))
-    rows = counts.count()
+    counts, rows = checkpoint(counts, lambda found: found.count())
     factors = [f for f, _, _ in settings]
     if rows <= max_broadcast_rows and 24 * rows * sum(factors) <= _BRAND_BYTES:
         return _fit_blocks(ratings, counts, settings, seed, track_error)
@@ -179,8 +179,9 @@ def fit_settings(
 
 
 def _tasks(ratings: int, cores: int) -> int:
-    """Tasks of an epoch: one for each core while that leaves each enough ratings, more where they would hold too many."""
-    return max(1, min(-(-ratings // _TASK_RATINGS), cores), -(-ratings // _MOST_TASK_RATINGS))
+    """Tasks of an epoch: one for each core while that leaves each enough ratings, a multiple where they would hold too many."""
+    turns = -(-ratings // (cores * _MOST_TASK_RATINGS))
+    return cores * turns if turns > 1 else max(1, min(-(-ratings // _TASK_RATINGS), cores))
 
 
 def _fit_blocks(ratings, counts, settings, seed, track_error):
@@ -192,15 +193,17 @@ def _fit_blocks(ratings, counts, settings, seed, track_error):
     start = np.array(brands["q"].tolist(), dtype=np.float64).reshape(len(brands), most).T
     q = [start[:f].copy() for f, _, _ in settings]
     total = int(n_rated.sum())
+    numbers = F.broadcast(spark.createDataFrame(list(zip(names.tolist(), range(len(names)))), "brand_cd string, at int"))
     devices = (
-        ratings.where("userid IS NOT NULL AND brand_cd IS NOT NULL")
+        ratings.where("userid IS NOT NULL")
+        .join(numbers, "brand_cd")
         .groupBy("userid")
-        .agg(F.collect_list(F.struct("brand_cd", F.coalesce("staytime_ratio", F.lit(0.0)).alias("share"))).alias("rated"))
-        .select("userid", "rated.brand_cd", "rated.share", init_factor_array(seed, "u", "userid", most))
+        .agg(F.collect_list(F.struct("at", F.coalesce("staytime_ratio", F.lit(0.0)).alias("share"))).alias("rated"))
+        .select("userid", "rated.at", "rated.share", init_factor_array(seed, "u", "userid", most))
         .coalesce(_tasks(total, spark.sparkContext.defaultParallelism))
     )
-    known, sizes = spark.sparkContext.broadcast(names), [f for f, _, _ in settings]
-    state = devices.rdd.mapPartitions(lambda rows: device_blocks.blocks(rows, known.value, sizes)).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = [f for f, _, _ in settings]
+    state = devices.rdd.mapPartitions(lambda rows: device_blocks.blocks(rows, sizes)).persist(StorageLevel.MEMORY_AND_DISK)
     errors: list[list[tuple[int, int, float]]] = [[] for _ in settings]
     for epoch in range(max((e for _, e, _ in settings), default=0)):
         regs = {m: reg for m, (_, epochs, reg) in enumerate(settings) if epoch < epochs}

@@ -172,3 +172,7 @@ def test_best_columns_put_ties_in_column_order():
     shown = np.random.default_rng(1).integers(0, 6, (50, 40)) / 5
     for k in (1, 7, 40):
         assert (scoring.best_columns(shown, k) == np.argsort(-shown, axis=1, kind="stable")[:, :k]).all()
+
+
+def test_every_core_has_as_many_tasks_of_a_large_fit():
+    assert [nmf._tasks(n, 8) for n in (1, 120_000, 4_000_000, 4_000_001, 9_000_000)] == [1, 3, 8, 16, 24]
