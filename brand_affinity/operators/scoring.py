@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -106,19 +107,52 @@ def score_chunk(pdf: pd.DataFrame, block: dict, n_factors: int):
         np.clip(part, 0.0, 1.0, out=part)
     score = est.copy()
     observed = np.zeros((c, m), dtype=bool)
-    lens = np.fromiter((len(x) for x in pdf["rated_brands"]), dtype=np.int64, count=c)
-    if lens.sum() > 0 and m > 0:
-        rated_b = np.concatenate([np.asarray(x, dtype=object) for x in pdf["rated_brands"]])
-        rated_s = np.concatenate([np.asarray(x, dtype=np.float64) for x in pdf["rated_scores"]])
-        rows = np.repeat(np.arange(c), lens)
-        pos = np.searchsorted(brands, rated_b)
-        pos_ok = np.minimum(pos, m - 1)
-        hit = (pos < m) & (brands[pos_ok] == rated_b)
-        score[rows[hit], pos_ok[hit]] = rated_s[hit]
-        observed[rows[hit], pos_ok[hit]] = True
+    row, column, share = rated_cells(pdf, brands)
+    score[row, column] = share
+    observed[row, column] = True
     return est, score, observed
 
 
+def rated_cells(pdf: pd.DataFrame, brands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(device, brand, share) of the devices' own ratings, the first two as places in `pdf` and `brands`."""
+    lens = np.fromiter((len(x) for x in pdf["rated_brands"]), dtype=np.int64, count=len(pdf))
+    if not lens.sum() or not len(brands):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    rated = np.concatenate([np.asarray(x, dtype=object) for x in pdf["rated_brands"]])
+    share = np.concatenate([np.asarray(x, dtype=np.float64) for x in pdf["rated_scores"]])
+    at = pd.Index(brands).get_indexer(rated)
+    hit = at >= 0
+    return np.repeat(np.arange(len(pdf)), lens)[hit], at[hit], share[hit]
+
+
+def best_cells(pdf: pd.DataFrame, block: dict, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(brands, rounded scores, observed) of each device's k best brands, best first, ties to the smaller place.
+
+    A matrix product finds the brands that can be among them; only these are scored digit for digit as in `score_chunk`.
+    """
+    q = block["q"]
+    c, m = len(pdf), len(q)
+    p = np.array(pdf["p"].tolist(), dtype=np.float64).reshape(c, q.shape[1])
+    near = p @ q.T
+    np.clip(near, 0.0, 1.0, out=near)
+    row, column, share = rated_cells(pdf, block["brands"])
+    near[row, column] = share
+    last = np.partition(near, m - k, axis=1)[:, m - k]
+    device, brand = np.nonzero(near >= last[:, None] - 0.002)  # rounding moves two scores by 0.001 at most
+    score = np.zeros(len(device))
+    for pf, qf in zip(p.T, q.T):
+        score += pf[device] * qf[brand]
+    np.clip(score, 0.0, 1.0, out=score)
+    observed = np.zeros((c, m), dtype=bool)
+    observed[row, column] = True
+    observed = observed[device, brand]
+    score[observed] = near[device, brand][observed]
+    score = rounded(score)
+    order = np.lexsort((brand, -score, device))
+    best = order[np.searchsorted(device, np.arange(c))[:, None] + np.arange(k)]
+    return brand[best], score[best], observed[best]
+
+
 def device_batches(pdf: pd.DataFrame, m: int):
     step = max(1, _CELL_BUDGET // max(1, m))
     for start in range(0, len(pdf), step):
@@ -167,10 +201,9 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
             for pdf in device_batches(whole, m):
                 if len(pdf) == 0 or m == 0:
                     continue
-                _, score, observed = score_chunk(pdf, block, n_factors)
                 users = pdf["userid"].to_numpy(dtype=object)
-                shown = rounded(score)
                 if mode == "best scores":
+                    shown = rounded(score_chunk(pdf, block, n_factors)[1])
                     # All scores down to the (k + 1)-th best, with how often each occurs.
                     at = m - 1 - min(k, m - 1)
                     last = np.partition(shown, at, axis=1)[:, at : at + 1]
@@ -179,10 +212,8 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
                     yield best.groupby(["userid", "score"], as_index=False).size().rename(columns={"size": "n"})
                     continue
                 kk = min(k, m)
-                top = best_columns(shown, kk)
-                top_scores = np.take_along_axis(shown, top, axis=1)
+                top, top_scores, top_obs = best_cells(pdf, block, kk)
                 unexposed = pdf["unexposed"].to_numpy(dtype=bool)
-                top_obs = np.take_along_axis(observed, top, axis=1)
                 top_restricted = restricted[top]
                 yield pd.DataFrame(
                     {
@@ -199,14 +230,13 @@ def _make_scorer(bc, n_factors: int, mode: str, k: int):
     return run
 
 
-def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode: str, k: int, max_rows: int) -> DataFrame:
-    """What `mode` asks for, from every block of brands."""
+def _apply(devices: DataFrame, model: FactorModel, restricted: DataFrame, mode: str, k: int, max_rows: int) -> list[DataFrame]:
+    """What `mode` asks for, from each block of brands."""
     schema = {"ranked": RANKED_SCHEMA, "best scores": BEST_SCORES_SCHEMA}[mode]
-    out = None
+    out = []
     for block in brand_blocks(model, restricted, max_rows):
         shared = devices.sparkSession.sparkContext.broadcast(block)
-        scored = devices.mapInPandas(_make_scorer(shared, model.n_factors, mode, k), schema)
-        out = scored if out is None else out.unionByName(scored)
+        out.append(devices.mapInPandas(_make_scorer(shared, model.n_factors, mode, k), schema))
     return out
 
 
@@ -228,7 +258,10 @@ def rank_brands(
 ) -> DataFrame:
     """The k best rounded scores per device, before suppression, with flags."""
     order = Window.partitionBy("userid").orderBy(F.desc("score"), F.asc("brand_cd"))
-    best = _apply(devices, model, restricted, "ranked", k, max_rows)
+    blocks = _apply(devices, model, restricted, "ranked", k, max_rows)
+    if len(blocks) == 1:
+        return blocks[0]  # ranked among all brands already
+    best = reduce(DataFrame.unionByName, blocks)
     return best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
@@ -247,7 +280,8 @@ def cut_ties(
     The k-th best score of all brands is no lower than any block's (k+1)-th
     best, so the blocks' best scores hold every brand that shares it.
     """
-    scores = _apply(devices, model, restricted, "best scores", k, max_rows).groupBy("userid", "score").agg(F.sum("n").alias("n"))
+    blocks = _apply(devices, model, restricted, "best scores", k, max_rows)
+    scores = reduce(DataFrame.unionByName, blocks).groupBy("userid", "score").agg(F.sum("n").alias("n"))
     above = Window.partitionBy("userid").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     placed = scores.withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0)))
     cut = placed.where((F.col("above") < k) & (F.col("above") + F.col("n") > k))

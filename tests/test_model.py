@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -174,5 +175,20 @@ def test_best_columns_put_ties_in_column_order():
         assert (scoring.best_columns(shown, k) == np.argsort(-shown, axis=1, kind="stable")[:, :k]).all()
 
 
+def test_best_cells_are_those_of_all_scores_ranked():
+    r = np.random.default_rng(3)
+    brands = np.array([f"B{i:03d}" for i in range(90)], dtype=object)
+    block = {"brands": brands, "q": np.round(r.random((90, 4)), 1) * (r.random((90, 1)) < 0.7), "restricted": np.zeros(90, bool)}
+    devices = pd.DataFrame({"userid": [f"u{i}" for i in range(200)], "p": np.round(r.random((200, 4)) * r.random((200, 1)), 2).tolist()})
+    devices["rated_brands"] = [sorted(r.choice(brands, i % 5, replace=False)) + ["unknown"] for i in range(200)]
+    devices["rated_scores"] = [[*r.random(i % 5) * 1.2, 0.5] for i in range(200)]
+    _, score, observed = scoring.score_chunk(devices, block, 4)
+    shown = scoring.rounded(score)
+    for k in (1, 10, 90):
+        order = np.argsort(-shown, axis=1, kind="stable")[:, :k]
+        for found, expected in zip(scoring.best_cells(devices, block, k), (order, np.take_along_axis(shown, order, 1), np.take_along_axis(observed, order, 1))):
+            assert (found == expected).all()
+
+
 def test_every_core_has_as_many_tasks_of_a_large_fit():
     assert [nmf._tasks(n, 8) for n in (1, 120_000, 4_000_000, 4_000_001, 9_000_000)] == [1, 3, 8, 16, 24]
