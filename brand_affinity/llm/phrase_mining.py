@@ -37,7 +37,7 @@ PART_BYTES, FILTER_BITS = 32_000_000, 28
 #: Counters of a summary for each phrase that can reach the threshold.
 SPARE = 4
 #: Occurrences that a task counts before it hands them on, and exact counts that it keeps.
-COUNT_AT_ONCE, MOST_KEPT, MOST_KEPT_BYTES = 2_000_000, 300_000, 32_000_000
+COUNT_AT_ONCE, MOST_KEPT, MOST_KEPT_BYTES = 2_000_000, 1_000_000, 32_000_000
 
 CUTS = np.zeros(256, bool)
 CUTS[list(b".,;:!?\n\v\f\r")] = True
@@ -110,8 +110,22 @@ class Summary:
         return keys[counts + self.subtracted >= self.threshold]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed: first the lowest byte of each, last the highest, which are mostly 0 in small numbers."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], decompressed_size=int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _hash_counts(part_bits: int, longest: int):
-    """(part, keys, counts): how often each phrase hash occurs among some texts of a task, by the hash's first bits."""
+    """(part, keys, counts): how often each phrase hash occurs among some texts of a task, by the hash's first bits.
+
+    Keys ascend and travel as the gaps between them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, waiting, held = RangeHash(), [], 0
@@ -122,8 +136,10 @@ def _hash_counts(part_bits: int, longest: int):
             at = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
             ends = np.append(at[1:], len(part))
             keys, counts = keys.astype(np.uint32), np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
-            cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(at, ends)], pa.binary())
-            return pa.record_batch([pa.array(part[at].astype(np.int32)), cut(keys), cut(counts)], ["part", "keys", "counts"])
+            gaps = np.diff(keys, prepend=np.uint32(0))
+            gaps[at] = keys[at]
+            cut = lambda x: pa.array([_packed(x[a:b]) for a, b in zip(at, ends)], pa.binary())
+            return pa.record_batch([pa.array(part[at].astype(np.int32)), cut(gaps), cut(counts)], ["part", "keys", "counts"])
 
         for words, _, seeds in _texts(batches, hashed):
             for _, _, found in phrases(words, seeds, longest, hashed):
@@ -154,7 +170,7 @@ def _marked(part_bits: int, threshold: int):
                     if summary:
                         yield stretch(now, summary)
                     now, summary = part, Summary(threshold)
-                summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summary.add(np.cumsum(_unpacked(keys), dtype=np.uint32), _unpacked(counts).astype(np.int64))
         if summary:
             yield stretch(now, summary)
 
@@ -175,7 +191,7 @@ def _written(words: Words, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def _packet(counts: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, counts.schema) as stream:
+    with pa.ipc.new_stream(sink, counts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(counts)
     return sink.getvalue().to_pybytes()
 
@@ -195,6 +211,8 @@ def _exact_counts(shared, part_bits: int, longest: int):
             by_key = [x.take(pa.array(places)) for x in (pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), text)]
             rows = pa.record_batch([*by_key, pa.array(counts)], names)
             part = (keys >> np.uint64(64 - part_bits)).astype(np.int32) if part_bits else np.zeros(len(keys), np.int32)
+            # Sorted phrases share their first words with their neighbours, which compresses well.
+            rows = rows.take(pc.sort_indices(pa.table({"part": part, "phrase": rows["phrase"]}), [("part", "ascending"), ("phrase", "ascending")]))
             at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             packets = [_packet(rows.slice(a, b - a)) for a, b in zip(at.tolist(), [*at[1:].tolist(), len(part)])]
             return pa.record_batch([pa.array(part[at]), pa.array(packets, pa.binary())], ["part", "counts"])

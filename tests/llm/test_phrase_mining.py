@@ -98,3 +98,18 @@ def test_a_task_hands_on_packets_not_a_row_for_each_phrase(spark):
     assert packets.num_rows <= 5
     found = pa.Table.from_batches(phrase_mining._added_up(3)(iter(packets.to_batches())))
     assert found.num_rows == 1 + 500 + 499 + 498 + 497 and sorted(set(found["n"].to_pylist())) == [3, 1500]
+
+
+def test_counts_travel_in_few_bytes(spark):
+    r = np.random.default_rng(4)
+    texts = [" ".join(f"word{i}" for i in r.integers(0, 300, 2000)) for _ in range(20)]
+    batch = pa.record_batch([pa.array(["en"] * 20), pa.array(texts)], ["lang", "text"])
+    hashes = pa.Table.from_batches(phrase_mining._hash_counts(2, 4)(iter([batch])))
+    keys = [np.cumsum(phrase_mining._unpacked(k), dtype=np.uint32) for k in hashes["keys"].to_pylist()]
+    n = sum(map(len, keys))
+    assert n > 90_000 and all((np.diff(k.astype(np.int64)) > 0).all() for k in keys)
+    assert sum(phrase_mining._unpacked(c).sum() for c in hashes["counts"].to_pylist()) == 20 * (4 * 2000 - 6)
+    assert hashes["keys"].nbytes + hashes["counts"].nbytes < 5 * n  # 8 bytes each as plain numbers
+    marks = spark.sparkContext.broadcast(b"\xff" * (1 << (phrase_mining.FILTER_BITS - 3)))
+    packets = pa.Table.from_batches(phrase_mining._exact_counts(marks, 2, 4)(iter([batch])))
+    assert packets["counts"].nbytes < 12 * n  # a phrase alone has 20 bytes on average
