@@ -100,6 +100,11 @@ def epoch(shared, regs: dict[int, float]):
     return run
 
 
+def packets(brands: int) -> int:
+    """Pairs that a task of `epoch` gives for a model with so many brands, its error among them."""
+    return 1 + -(-brands // _BRANDS_TOGETHER)
+
+
 def sums_of(items: Iterator) -> Iterator:
     return (item for item in items if isinstance(item, tuple))
 

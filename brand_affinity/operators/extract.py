@@ -11,8 +11,8 @@ reports that need single rows. The job itself uses `member_brand_edges`, the
 same log reduced to one row per (device, brand) with its event count and
 dwell. That reduction is exact for everything the job computes (pruning
 counts rows, shares sum dwell), and it is done with map-side partial
-aggregation before any join, so a device or product that holds a large share
-of all views is collapsed before it is shuffled.
+aggregation before any shuffle of views, so a device or product that holds a
+large share of all views is collapsed before it moves.
 """
 
 from __future__ import annotations

@@ -166,7 +166,7 @@ def fit_settings(
 ) -> tuple[list[FactorModel], list[list[tuple[int, int, float]]]]:
     """A model and its errors, as `nmf_fit` gives them, for each (factors, epochs, reg); one pass an epoch serves all."""
     counts = ratings.where("userid IS NOT NULL AND brand_cd IS NOT NULL").groupBy("brand_cd").agg(F.count(F.lit(1)).alias("n_rated"))
-    counts, rows = checkpoint(counts, lambda found: found.count())
+    counts, rows = checkpoint(counts.coalesce(ratings.sparkSession.sparkContext.defaultParallelism), lambda found: found.count())
     factors = [f for f, _, _ in settings]
     if rows <= max_broadcast_rows and 24 * rows * sum(factors) <= _BRAND_BYTES:
         return _fit_blocks(ratings, counts, settings, seed, track_error)
@@ -205,12 +205,13 @@ def _fit_blocks(ratings, counts, settings, seed, track_error):
     sizes = [f for f, _, _ in settings]
     state = devices.rdd.mapPartitions(lambda rows: device_blocks.blocks(rows, sizes)).persist(StorageLevel.MEMORY_AND_DISK)
     errors: list[list[tuple[int, int, float]]] = [[] for _ in settings]
+    packets = min(state.getNumPartitions(), len(settings) * device_blocks.packets(len(names)))  # no task without sums
     for epoch in range(max((e for _, e, _ in settings), default=0)):
         regs = {m: reg for m, (_, epochs, reg) in enumerate(settings) if epoch < epochs}
         before, state = state, state.mapPartitions(device_blocks.epoch(spark.sparkContext.broadcast(q), regs)).persist(StorageLevel.MEMORY_AND_DISK)
         if (epoch + 1) % _EPOCHS_KEPT == 0:
             state.checkpoint()
-        sums = state.mapPartitions(device_blocks.sums_of).reduceByKey(lambda a, b: a + b).collectAsMap()
+        sums = state.mapPartitions(device_blocks.sums_of).reduceByKey(lambda a, b: a + b, packets).collectAsMap()
         before.unpersist()
         q = list(q)
         for m, reg in regs.items():

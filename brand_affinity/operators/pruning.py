@@ -54,7 +54,8 @@ def prune_user_edges(edges: DataFrame, min_user_events: int) -> DataFrame:
 def prune_brand_edges(edges: DataFrame, min_brand_events: int, max_broadcast_rows: int) -> DataFrame:
     """One brand pass over edges: drop brands with fewer events; keep null brands."""
     rare = brand_event_counts(edges).where(F.col("events") < min_brand_events).select("brand_cd")
-    rare, _ = checked_broadcast(checkpoint(rare), max_broadcast_rows)  # counted once, for the check and the join
+    rare = checkpoint(rare.coalesce(edges.sparkSession.sparkContext.defaultParallelism))  # counted once, for the check and the join
+    rare, _ = checked_broadcast(rare, max_broadcast_rows)
     return edges.join(rare, "brand_cd", "left_anti")
 
 

@@ -13,7 +13,7 @@ one row of numbers per device; Spark makes the rows of single cells from them.
 
 The brand factors reach the tasks in blocks of bounded size, each a Spark
 broadcast. Every block is scored on its own and gives its k best per device; a
-Spark window merges them. One block is the usual case of the same path.
+Spark window merges them. One block, the usual case, needs no merging.
 """
 
 from __future__ import annotations
